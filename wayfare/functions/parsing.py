@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional minus sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# The shape of a whole fix line in one anchored pattern: fields 0, 1, 3 and
+# 4 plain decimals, field 2 anything, then date and time, then any extra
+# fields. One match decides the shape; only real-time validity remains.
+_DEC = r"-?[0-9]+(?:\.[0-9]+)?"
+FIX_LINE_SHAPE = (r"(?s)^" + _DEC + "," + _DEC + ",[^,]*," + _DEC + "," + _DEC
+                  + r",[0-9]{4}-[0-9]{2}-[0-9]{2},[0-9]{2}:[0-9]{2}:[0-9]{2}(?:,.*)?$")
+
+# White space trimmed from both ends of a line: the characters of Java's \s.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
 # Shape checks that keep a lenient date parser from accepting odd widths.
 TRACK_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 LABEL_TIME_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -18,13 +28,23 @@ LABEL_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def is_plain_decimal(col: Column) -> Column:
     return F.coalesce(col.rlike(PLAIN_DECIMAL), F.lit(False))
 
 
+def utc_time_of_iso_text(text: Column) -> Column:
+    """Parse text already known to look like ``yyyy-MM-dd HH:mm:ss`` as a UTC instant.
+
+    The text is read as a zone-less local time (NULL when it is not a real
+    time) and turned into epoch seconds, which treat it as UTC; a plain cast
+    is several times cheaper than a pattern parser.
+    """
+    return F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
+
+
 def utc_time(text: Column, fmt: str, shape: str) -> Column:
     """Parse wall-clock text as a UTC instant, NULL when it is not a real time.
 

@@ -1,24 +1,31 @@
 """Track lines to typed GPS points, with a quarantine for lines that fail.
 
 A track file has six header lines, then one fix per line:
-``lat,lon,0,altitude_ft,day_serial,yyyy-MM-dd,HH:mm:ss``. Every line is
-classified exactly once as header, blank, point or reject, in one narrow
-projection with no shuffle, so points and rejects can be written from a
-single scan of the raw lines.
+``lat,lon,0,altitude_ft,day_serial,yyyy-MM-dd,HH:mm:ss``. A line after the
+header is a point when its trimmed text matches one anchored pattern for the
+whole line (:data:`wayfare.functions.parsing.FIX_LINE_SHAPE`), its date and
+time are a real time, and its path yields both ids. Everything is a narrow
+projection or filter over the lines, with no shuffle.
+
+The point test is written so that Spark evaluates it once per line: filters
+reuse cheap building blocks, and the detailed reject reason is computed only
+for lines already known to be rejects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.functions.parsing import (
+    FIX_LINE_SHAPE,
     TRACK_TIME_FORMAT,
     TRACK_TIME_SHAPE,
     is_plain_decimal,
     strip_ws,
     track_ids_from_path,
     utc_time,
+    utc_time_of_iso_text,
 )
 
 HEADER_LINES = 6
@@ -28,93 +35,127 @@ POINT_COLUMNS = ["user_id", "traj_id", "seq", "lat", "lon", "altitude_ft", "day_
 REJECT_COLUMNS = ["file_path", "line_no", "value", "reason"]
 
 
-def classify_track_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
-    """Tag each track line with ``kind`` and, for points, the parsed fields.
-
-    ``kind`` is 'header' (line_no <= 6), 'blank' (empty after trimming white
-    space), 'point' or 'reject'. ``reason`` names the first failed check of a
-    reject: too few fields, a field 0, 1, 3 or 4 that is not a plain decimal,
-    a date and time that is not real, or an empty user or trajectory id.
-    """
+def _staged(lines: DataFrame) -> DataFrame:
     user, traj = track_ids_from_path(F.col("file_path"))
-    staged = lines.select(
-        "file_path", "line_no", "value", "file_modified",
-        user.alias("user_id"), traj.alias("traj_id"),
-        strip_ws(F.col("value")).alias("_text"),
-    ).withColumn("_f", F.split("_text", ",", -1))
-    f = [F.get(F.col("_f"), i) for i in range(7)]
-    numbers_ok = is_plain_decimal(f[0]) & is_plain_decimal(f[1]) & is_plain_decimal(f[3]) & is_plain_decimal(f[4])
-    ts = utc_time(F.concat_ws(" ", f[5], f[6]), TRACK_TIME_FORMAT, TRACK_TIME_SHAPE)
-    staged = staged.withColumn("timestamp", ts)
-    reason = (
-        F.when(F.size("_f") < 7, F.lit("fewer than 7 fields"))
-        .when(~numbers_ok, F.lit("field 0, 1, 3 or 4 is not a plain decimal"))
-        .when(F.col("timestamp").isNull(), F.lit("date and time are not a real time"))
-        .when((F.col("user_id") == "") | (F.col("traj_id") == ""), F.lit("empty user or trajectory id"))
-    )
-    kind = (
-        F.when(F.col("line_no") <= header_lines, F.lit("header"))
-        .when(F.col("_text") == "", F.lit("blank"))
-        .when(reason.isNull(), F.lit("point"))
-        .otherwise(F.lit("reject"))
-    )
-    staged = staged.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == "reject", reason))
-    is_point = F.col("kind") == "point"
-    altitude = f[3].cast("double")
-    return staged.select(
-        "file_path", "line_no", "value", "file_modified", "user_id", "traj_id", "kind", "reason",
-        F.when(is_point, F.col("line_no") - (header_lines + 1)).cast("int").alias("seq"),
-        F.when(is_point, f[0].cast("double")).alias("lat"),
-        F.when(is_point, f[1].cast("double")).alias("lon"),
-        F.when(is_point & (altitude != INVALID_ALTITUDE_FT), altitude).alias("altitude_ft"),
-        F.when(is_point, f[4].cast("double")).alias("day_serial"),
-        F.when(is_point, F.col("timestamp")).alias("timestamp"),
-    )
+    return lines.select("file_path", "line_no", "value", "file_modified",
+                        user.alias("user_id"), traj.alias("traj_id"), strip_ws(F.col("value")).alias("_text"))
 
 
-def points_of(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "point").select(*POINT_COLUMNS)
+def _field(i: int) -> Column:
+    return F.get(F.split(F.col("_text"), ",", -1), i)
 
 
-def rejects_of(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
+def _shape_ok() -> Column:
+    return F.col("_text").rlike(FIX_LINE_SHAPE)
+
+
+def _fix_time() -> Column:
+    return F.when(_shape_ok(), utc_time_of_iso_text(F.concat_ws(" ", _field(5), _field(6))))
+
+
+def _is_point(header_lines: int) -> Column:
+    return ((F.col("line_no") > header_lines) & _shape_ok() & (F.col("user_id") != "")
+            & (F.col("traj_id") != "") & _fix_time().isNotNull())
+
+
+def _is_reject(header_lines: int) -> Column:
+    return (F.col("line_no") > header_lines) & (F.col("_text") != "") & ~_is_point(header_lines)
 
 
-def parse_track_points(lines: DataFrame) -> DataFrame:
+def _reason() -> Column:
+    """The first failed check of a rejected line."""
+    f = [_field(i) for i in range(7)]
+    numbers_ok = is_plain_decimal(f[0]) & is_plain_decimal(f[1]) & is_plain_decimal(f[3]) & is_plain_decimal(f[4])
+    real_time = utc_time(F.concat_ws(" ", f[5], f[6]), TRACK_TIME_FORMAT, TRACK_TIME_SHAPE)
+    return (F.when(F.size(F.split(F.col("_text"), ",", -1)) < 7, F.lit("fewer than 7 fields"))
+            .when(~numbers_ok, F.lit("field 0, 1, 3 or 4 is not a plain decimal"))
+            .when(real_time.isNull(), F.lit("date and time are not a real time"))
+            .otherwise(F.lit("empty user or trajectory id")))
+
+
+def _point_values(header_lines: int) -> list[Column]:
+    altitude = _field(3).try_cast("double")
+    return [
+        "user_id", "traj_id",
+        (F.col("line_no") - (header_lines + 1)).cast("int").alias("seq"),
+        _field(0).try_cast("double").alias("lat"),
+        _field(1).try_cast("double").alias("lon"),
+        F.when(altitude != INVALID_ALTITUDE_FT, altitude).alias("altitude_ft"),
+        _field(4).try_cast("double").alias("day_serial"),
+        _fix_time().alias("timestamp"),
+    ]
+
+
+def parse_track_points(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
     """Typed points from track lines; headers, blanks and bad lines are left out.
 
     Columns: user_id, traj_id, seq (line_no - 7), lat, lon, altitude_ft (NULL
     for -777), day_serial, timestamp (UTC). Coordinates are not range-checked.
     """
-    return points_of(classify_track_lines(lines))
+    return _staged(lines).where(_is_point(header_lines)).select(*_point_values(header_lines))
+
+
+def track_line_rejects(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
+    """Lines after the header that are not blank and cannot become a point,
+    copied unchanged with the first failed check as ``reason``."""
+    return (_staged(lines).where(_is_reject(header_lines))
+            .select("file_path", "line_no", "value", _reason().alias("reason")))
+
+
+def classify_track_lines(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
+    """Every line with its ``kind`` (header, blank, point or reject) in one projection.
+
+    Point columns hold parsed values on point rows only; ``reason`` is set on
+    reject rows. Meant to be aggregated or written partitioned by ``kind``.
+    """
+    kind = (F.when(F.col("line_no") <= header_lines, F.lit("header"))
+            .when(F.col("_text") == "", F.lit("blank"))
+            .when(_is_point(header_lines), F.lit("point"))
+            .otherwise(F.lit("reject")))
+    x = _staged(lines).select("*", kind.alias("kind"))
+    is_point = F.col("kind") == "point"
+    vals = _point_values(header_lines)
+    return x.select(
+        "file_path", "line_no", "value", "file_modified", "kind",
+        F.when(F.col("kind") == "reject", _reason()).alias("reason"),
+        *[F.when(is_point, v).alias(n) if not isinstance(v, str) else F.col(v)
+          for v, n in zip(vals, POINT_COLUMNS)],
+    )
 
 
-def track_line_rejects(lines: DataFrame) -> DataFrame:
-    """Lines after the header that are not blank and cannot become a point."""
-    return rejects_of(classify_track_lines(lines))
+def points_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind") == "point").select(*POINT_COLUMNS)
 
 
-def track_file_summary(lines: DataFrame) -> DataFrame:
+def rejects_of(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind") == "reject").select(*REJECT_COLUMNS)
+
+
+def track_file_summary(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
     """One validation row per track file: counts by kind, fix range, landing time.
 
     A single partial aggregate per file, so a very long file never has to sit
     in one task before it is reduced.
     """
-    c = classify_track_lines(lines)
-    kind = F.col("kind")
-    point_ts = F.when(kind == "point", F.col("timestamp"))
-    agg = c.groupBy("file_path").agg(
+    user, traj = track_ids_from_path(F.col("file_path"))
+    kind = (F.when(F.col("line_no") <= header_lines, F.lit("header"))
+            .when(F.col("_text") == "", F.lit("blank"))
+            .when(_is_point(header_lines), F.lit("point"))
+            .otherwise(F.lit("reject")))
+    x = _staged(lines).select("file_path", "value", "file_modified", kind.alias("kind"),
+                              _fix_time().alias("_ts"))
+    k = F.col("kind")
+    point_ts = F.when(k == "point", F.col("_ts"))
+    agg = x.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(kind == "point").alias("n_points"),
-        F.count_if(kind == "reject").alias("n_rejected"),
-        F.count_if(kind == "blank").alias("n_blank"),
+        F.count_if(k == "point").alias("n_points"),
+        F.count_if(k == "reject").alias("n_rejected"),
+        F.count_if(k == "blank").alias("n_blank"),
         F.min(point_ts).alias("first_fix"),
         F.max(point_ts).alias("last_fix"),
         F.max("file_modified").alias("file_modified"),
         F.bool_or(F.col("value").endswith("\r")).alias("crlf"),
     )
-    user, traj = track_ids_from_path(F.col("file_path"))
     return agg.select(
         "file_path", user.alias("user_id"), traj.alias("traj_id"),
         "n_lines", "n_points", "n_rejected", "n_blank", "first_fix", "last_fix",

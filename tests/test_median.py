@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wayfare.operators.quantiles import exact_median, median_sketch_columns
+from wayfare.operators.quantiles import exact_median
 
 
 @pytest.mark.parametrize("limit", [1_000_000, 5, 0])
@@ -20,10 +20,11 @@ def test_matches_exact(spark, limit):
         rows.append((f"g{g}", "a" if g % 2 else None, None))
     df = spark.createDataFrame(rows, "k string, k2 string, v double")
     keys = ["k", "k2"]
-    first = df.groupBy(*keys).agg(*median_sketch_columns(F.col("v")))
-    got = {(r["k"], r["k2"]): r["median"] for r in exact_median(df, keys, "v", first, exact_limit=limit).collect()}
-    want = {(r["k"], r["k2"]): r["m"] for r in df.groupBy(*keys).agg(F.median("v").alias("m")).collect()
-            if r["m"] is not None}
+    got = {(r["k"], r["k2"]): r["median"] for r in exact_median(df, keys, "v", exact_limit=limit).collect()}
+    want = {(r["k"], r["k2"]): r["m"] for r in df.groupBy(*keys).agg(F.median("v").alias("m")).collect()}
     assert set(got) == set(want)
     for k in want:
-        assert abs(got[k] - want[k]) <= 1e-12 * max(1, abs(want[k])), (k, got[k], want[k])
+        if want[k] is None:
+            assert got[k] is None
+        else:
+            assert abs(got[k] - want[k]) <= 1e-12 * max(1, abs(want[k])), (k, got[k], want[k])

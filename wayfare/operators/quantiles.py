@@ -39,48 +39,61 @@ def median_sketch_columns(value: Column) -> list[Column]:
     ]
 
 
-def _bracket(first: DataFrame, keys: Sequence[str], exact_limit: int) -> DataFrame:
+def with_bracket(first: DataFrame, exact_limit: int = EXACT_LIMIT) -> DataFrame:
+    """Replace the sketch columns of a first pass by the bracket ``_lo``, ``_hi``.
+
+    Groups of at most ``exact_limit`` values use their minimum and maximum,
+    so every value is a candidate; larger groups use the sketch quantiles
+    just below and above the middle.
+    """
     small = F.col("_mn") <= F.lit(exact_limit)
-    return first.select(
-        *keys, "_mn",
-        F.when(small, F.col("_mlo_all")).otherwise(F.col("_msk")[0]).alias("_lo"),
-        F.when(small, F.col("_mhi_all")).otherwise(F.col("_msk")[1]).alias("_hi"),
-    )
+    return (first.withColumn("_lo", F.when(small, F.col("_mlo_all")).otherwise(F.col("_msk")[0]))
+            .withColumn("_hi", F.when(small, F.col("_mhi_all")).otherwise(F.col("_msk")[1]))
+            .drop("_mlo_all", "_mhi_all", "_msk"))
+
+
+def bracket_counts(v: Column, lo: Column, hi: Column) -> list[Column]:
+    """Second-pass aggregates: values below and at the lower end, sorted values inside."""
+    return [
+        F.count_if(v < lo).alias("_below"),
+        F.count_if(v == lo).alias("_at_lo"),
+        F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("_mid"),
+    ]
 
 
-def _value_at(rank: Column) -> Column:
+def _value_at(rank: Column, lo: Column, hi: Column) -> Column:
     r = rank - F.col("_below")
     r2 = r - F.col("_at_lo")
-    return (F.when(r < F.col("_at_lo"), F.col("_lo"))
+    return (F.when(r < F.col("_at_lo"), lo)
             .when(r2 < F.size("_mid"), F.element_at("_mid", (r2 + 1).cast("int")))
-            .otherwise(F.col("_hi")))
+            .otherwise(hi))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, first: DataFrame,
+def median_from_bracket(n: Column, lo: Column, hi: Column) -> Column:
+    """The interpolated median from the second-pass counts (NULL when n is 0)."""
+    k_lo = F.floor((n - 1) / 2)
+    k_hi = F.ceil((n - 1) / 2)
+    a = _value_at(k_lo, lo, hi)
+    b = _value_at(k_hi, lo, hi)
+    return F.when(n > 0, F.when(k_lo == k_hi, a).otherwise(F.lit(0.5) * a + F.lit(0.5) * b))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str,
                  exact_limit: int = EXACT_LIMIT, out: str = "median") -> DataFrame:
-    """Exact interpolated median of ``value`` per group.
+    """Exact interpolated median of ``value`` per group of ``keys``.
 
-    ``first`` is the group's first-pass aggregate holding the columns of
-    :func:`median_sketch_columns`. Returns ``keys`` and ``out``.
+    A general form for any grouping: the bracket is joined back on the group
+    keys (null-safe). Segment statistics use a variant that routes the
+    bracket back without moving the rows (see
+    :func:`wayfare.operators.segments.segment_measures`).
     """
-    br = _bracket(first, keys, exact_limit).where(F.col("_mn") > 0)
-    br = br.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_mn", "_lo", "_hi")
-    v = F.col(value)
-    inner = (v > F.col("_lo")) & (v < F.col("_hi"))
+    first = with_bracket(df.groupBy(*keys).agg(*median_sketch_columns(F.col(value))), exact_limit)
+    br = first.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_mn", "_lo", "_hi")
     cond = [F.col(k).eqNullSafe(F.col(f"_bk_{k}")) for k in keys]
-    second = (df.select(*keys, value).where(v.isNotNull())
-              .join(br, on=cond, how="inner")
+    second = (df.select(*keys, value).join(br, on=cond, how="inner")
               .groupBy(*keys, "_mn", "_lo", "_hi")
-              .agg(F.count_if(v < F.col("_lo")).alias("_below"),
-                   F.count_if(v == F.col("_lo")).alias("_at_lo"),
-                   F.sort_array(F.collect_list(F.when(inner, v))).alias("_mid")))
-    n = F.col("_mn")
-    k_lo = F.floor((n - 1) / 2)
-    k_hi = F.ceil((n - 1) / 2)
-    a = _value_at(k_lo)
-    b = _value_at(k_hi)
-    med = F.when(k_lo == k_hi, a).otherwise(F.lit(0.5) * a + F.lit(0.5) * b)
-    return second.select(*keys, med.alias(out))
+              .agg(*bracket_counts(F.col(value), F.col("_lo"), F.col("_hi"))))
+    return second.select(*keys, median_from_bracket(F.col("_mn"), F.col("_lo"), F.col("_hi")).alias(out))
 
 
 def approx_median(value: Column, accuracy: int = 10_000) -> Column:

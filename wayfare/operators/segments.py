@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.quantiles import exact_median, median_sketch_columns
-from wayfare.operators.sequence import CHUNK_COL, running_count, with_predecessors
+from wayfare.operators.quantiles import bracket_counts, median_from_bracket, median_sketch_columns, with_bracket
+from wayfare.operators.sequence import CHUNK_COL, running_count, time_chunk, with_predecessors
 
 MEASURES = ["total_distance_m", "max_speed", "median_speed", "var_speed", "mean_accel", "max_accel",
             "stop_duration_seconds", "start_time", "end_time", "duration_seconds",
@@ -32,7 +32,17 @@ def _duration(start: str = "start_time", end: str = "end_time"):
 
 
 def segment_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The eleven measures per group of ``keys``; groups lasting 0 s are dropped."""
+    """The eleven measures per group of ``keys``; groups lasting 0 s are dropped.
+
+    ``rows`` are steps carrying the time-chunk column and hash-partitioned by
+    (user_id, chunk), as the kinematics leave them. Two partial aggregates:
+    the first gives every measure but the median, plus a quantile sketch
+    that brackets the middle ranks; each group's result then travels back to
+    its own steps through a small per-(user, chunk) lookup (a group spans
+    the chunks between its first and last step), so the steps are not
+    shuffled again, and the second aggregate collects only the values
+    inside the bracket. See :mod:`wayfare.operators.quantiles`.
+    """
     first = rows.groupBy(*keys).agg(
         F.sum("distance").alias("total_distance_m"),
         F.max("speed").alias("max_speed"),
@@ -45,15 +55,27 @@ def segment_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         *median_sketch_columns(F.col("speed")),
     )
     first = first.withColumn("duration_seconds", _duration()).where(F.col("duration_seconds") > 0)
-    med = exact_median(rows, keys, "speed", first, out="median_speed")
-    med = med.select(*[F.col(k).alias(f"_mk_{k}") for k in keys], "median_speed")
-    cond = [F.col(k).eqNullSafe(F.col(f"_mk_{k}")) for k in keys]
-    out = first.join(med, on=cond, how="left")
-    return out.select(
+    first = with_bracket(first)
+    carried = ["total_distance_m", "max_speed", "var_speed", "mean_accel", "max_accel",
+               "stop_duration_seconds", "start_time", "end_time", "duration_seconds", "_mn", "_lo", "_hi"]
+    rest = [k for k in keys if k != "user_id"]
+    spans = first.select(
+        "user_id", F.struct(*rest).alias("_k"), F.struct(*carried).alias("_seg"),
+        F.explode(F.sequence(time_chunk(F.col("start_time")), time_chunk(F.col("end_time")))).alias(CHUNK_COL))
+    lookup = (spans.groupBy("user_id", CHUNK_COL)
+              .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_seg"))).alias("_segs")))
+    joined = rows.select(*keys, CHUNK_COL, "speed").join(lookup, ["user_id", CHUNK_COL], "inner")
+    joined = (joined.select(*keys, "speed", F.element_at("_segs", F.struct(*rest)).alias("_seg"))
+              .where(F.col("_seg").isNotNull()))
+    second = joined.groupBy(*keys, "_seg").agg(*bracket_counts(F.col("speed"), F.col("_seg._lo"), F.col("_seg._hi")))
+    return second.select(
         *keys,
-        "total_distance_m", "max_speed", "median_speed", "var_speed", "mean_accel", "max_accel",
-        "stop_duration_seconds", "start_time", "end_time", "duration_seconds",
-        F.try_divide(F.col("total_distance_m"), F.col("duration_seconds")).alias("mean_speed_calculated"),
+        F.col("_seg.total_distance_m").alias("total_distance_m"),
+        F.col("_seg.max_speed").alias("max_speed"),
+        median_from_bracket(F.col("_seg._mn"), F.col("_seg._lo"), F.col("_seg._hi")).alias("median_speed"),
+        *[F.col(f"_seg.{c}").alias(c) for c in ["var_speed", "mean_accel", "max_accel", "stop_duration_seconds",
+                                                 "start_time", "end_time", "duration_seconds"]],
+        F.try_divide(F.col("_seg.total_distance_m"), F.col("_seg.duration_seconds")).alias("mean_speed_calculated"),
     )
 
 

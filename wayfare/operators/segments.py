@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.quantiles import bracket_counts, median_from_bracket, median_sketch_columns, with_bracket
-from wayfare.operators.sequence import CHUNK_COL, running_count, time_chunk, with_predecessors
+from wayfare.operators.quantiles import EXACT_LIMIT, bracket_counts, median_from_bracket, median_sketch_columns, with_bracket
+from wayfare.operators.sequence import CHUNK_COL, running_count, with_predecessors
 
 MEASURES = ["total_distance_m", "max_speed", "median_speed", "var_speed", "mean_accel", "max_accel",
             "stop_duration_seconds", "start_time", "end_time", "duration_seconds",
@@ -31,7 +31,7 @@ def _duration(start: str = "start_time", end: str = "end_time"):
     return (F.unix_seconds(F.col(end)) - F.unix_seconds(F.col(start))).cast("bigint")
 
 
-def segment_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def segment_measures(rows: DataFrame, keys: Sequence[str], exact_limit: int = EXACT_LIMIT) -> DataFrame:
     """The eleven measures per group of ``keys``; groups lasting 0 s are dropped.
 
     ``rows`` are steps carrying the time-chunk column and hash-partitioned by
@@ -52,16 +52,18 @@ def segment_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("stop_time").alias("stop_duration_seconds"),
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
+        F.min(CHUNK_COL).alias("_c0"),
+        F.max(CHUNK_COL).alias("_c1"),
         *median_sketch_columns(F.col("speed")),
     )
     first = first.withColumn("duration_seconds", _duration()).where(F.col("duration_seconds") > 0)
-    first = with_bracket(first)
+    first = with_bracket(first, exact_limit)
     carried = ["total_distance_m", "max_speed", "var_speed", "mean_accel", "max_accel",
                "stop_duration_seconds", "start_time", "end_time", "duration_seconds", "_mn", "_lo", "_hi"]
     rest = [k for k in keys if k != "user_id"]
     spans = first.select(
         "user_id", F.struct(*rest).alias("_k"), F.struct(*carried).alias("_seg"),
-        F.explode(F.sequence(time_chunk(F.col("start_time")), time_chunk(F.col("end_time")))).alias(CHUNK_COL))
+        F.explode(F.sequence("_c0", "_c1")).alias(CHUNK_COL))
     lookup = (spans.groupBy("user_id", CHUNK_COL)
               .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_seg"))).alias("_segs")))
     joined = rows.select(*keys, CHUNK_COL, "speed").join(lookup, ["user_id", CHUNK_COL], "inner")

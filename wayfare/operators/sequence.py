@@ -36,8 +36,15 @@ def chunk_span(start: Column, end_exclusive: Column, chunk_seconds: int = DEFAUL
 
 def chunk_rows(df: DataFrame, shard_key: str, time_col: str,
                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add the chunk column and hash-partition rows by (shard key, chunk)."""
+    """Add the chunk column and hash-partition rows by (shard key, chunk).
+
+    Rows without a shard key or time belong to no sequence and are left out.
+    Stating this before the exchange also keeps later joins from inferring it
+    for one consumer only, which would stop Spark from sharing the exchange
+    between the window and the chunk summary.
+    """
     return (df.withColumn(CHUNK_COL, time_chunk(F.col(time_col), chunk_seconds))
+            .where(F.col(shard_key).isNotNull() & F.col(CHUNK_COL).isNotNull())
             .repartition(shard_key, CHUNK_COL))
 
 

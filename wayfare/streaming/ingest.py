@@ -70,8 +70,8 @@ def start_segment_maintenance(spark: SparkSession, landing: str, label_rows: Dat
                               available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the store's segment tables current."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        top = batch.agg(F.max("file_modified")).first()[0]
-        apply_batch(spark, store, batch, label_rows, run=batch_id, cutoff=top)
+        top = batch.agg(F.max(F.unix_micros("file_modified"))).first()[0]
+        apply_batch(spark, store, batch, label_rows, run=batch_id, cutoff_us=top)
 
     w = (track_line_stream(spark, landing, files_per_batch).writeStream
          .foreachBatch(process).option("checkpointLocation", checkpoint))

@@ -66,16 +66,18 @@ class SegmentStore:
                 return spark.createDataFrame([], RUN_LOG)
             raise
 
-    def committed(self, spark: SparkSession) -> tuple[list[str], int | None, object]:
-        """Committed attempt ids, the last run id and the latest cutoff."""
-        rows = self.runs(spark).collect()
+    def committed(self, spark: SparkSession) -> tuple[list[str], int | None, int | None]:
+        """Committed attempt ids, the last run id and the latest cutoff in epoch
+        microseconds (kept as a number, so no time zone is involved)."""
+        rows = self.runs(spark).select("run", "attempt", F.unix_micros("cutoff").alias("cutoff_us")).collect()
         attempts = [r["attempt"] for r in rows]
         last = max((r["run"] for r in rows), default=None)
-        cutoff = max((r["cutoff"] for r in rows if r["cutoff"] is not None), default=None)
+        cutoff = max((r["cutoff_us"] for r in rows if r["cutoff_us"] is not None), default=None)
         return attempts, last, cutoff
 
-    def commit(self, spark: SparkSession, run: int, cutoff, attempt: str) -> None:
-        row = spark.createDataFrame([(int(run), cutoff, attempt)], RUN_LOG)
+    def commit(self, spark: SparkSession, run: int, cutoff_us: int | None, attempt: str) -> None:
+        row = (spark.createDataFrame([(int(run), cutoff_us, attempt)], "run bigint, cutoff_us bigint, attempt string")
+               .select("run", F.timestamp_micros("cutoff_us").alias("cutoff"), "attempt"))
         row.coalesce(1).write.mode("append").parquet(f"{self.path('runs')}/run={int(run)}")
 
     # --- tables -----------------------------------------------------------
@@ -146,7 +148,7 @@ def affected_parts(store: SegmentStore, spark: SparkSession, attempt: str) -> li
 
 
 def apply_batch(spark: SparkSession, store: SegmentStore, new_lines: DataFrame, label_rows: DataFrame,
-                run: int, cutoff=None) -> bool:
+                run: int, cutoff_us: int | None = None) -> bool:
     """Add one batch of landed lines to the store; False if ``run`` already committed."""
     runs = store.runs(spark).where(F.col("run") == run).count()
     if runs:
@@ -162,7 +164,7 @@ def apply_batch(spark: SparkSession, store: SegmentStore, new_lines: DataFrame,
         else:
             raise
     rebuild_segments(spark, store, label_rows, attempts + [attempt], parts)
-    store.commit(spark, run, cutoff, attempt)
+    store.commit(spark, run, cutoff_us, attempt)
     return True
 
 
@@ -173,9 +175,10 @@ def refresh(spark: SparkSession, store: SegmentStore, lines: DataFrame, label_ro
     the run's tables are written. Returns False when nothing new landed.
     """
     _, last, cutoff = store.committed(spark)
-    new = lines if cutoff is None else lines.where(F.col("file_modified") > F.lit(cutoff))
-    top = new.agg(F.max("file_modified")).first()[0]
+    landed = F.unix_micros("file_modified")
+    new = lines if cutoff is None else lines.where(landed > F.lit(cutoff))
+    top = new.agg(F.max(landed)).first()[0]
     if top is None:
         return False
-    new = new.where(F.col("file_modified") <= F.lit(top))
+    new = new.where(landed <= F.lit(top))
     return apply_batch(spark, store, new, label_rows, (last or 0) + 1, top)

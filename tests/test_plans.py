@@ -2,7 +2,10 @@
 the points cross the network once on their way to segment statistics."""
 
 from tests.conftest import data_dir
+from wayfare.operators import segments as seg
 from wayfare.plans import queries as q
+from wayfare.plans import steps
+from wayfare.sources import tables
 
 
 def _plan(df):
@@ -11,7 +14,7 @@ def _plan(df):
 
 def test_no_python_and_one_points_shuffle(spark):
     d = data_dir("sf0.001")
-    df = q.labelled_segments(spark, d)
+    df = seg.labelled_segments(steps.attached(tables.track_lines(spark, d), tables.label_rows(spark, d)))
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert "Python" not in final and "ArrowEval" not in final

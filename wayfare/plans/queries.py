@@ -17,7 +17,8 @@ from wayfare.operators import episodes, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
-from wayfare.plans import preprocess, steps, training
+from wayfare.plans import jobs, preprocess, steps, training
+from wayfare.schemas import SCORES
 from wayfare.session import fresh_dir
 from wayfare.sources import labels, tables, tracks
 
@@ -25,6 +26,12 @@ from wayfare.sources import labels, tables, tracks
 
 
 def parse_track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed points, written with the quarantined lines of the same scan."""
+    points, _ = jobs.ingest_track_lines(spark, tables.track_lines(spark, data_dir), fresh_dir(spark, "points"))
+    return points
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.parse_track_points(tables.track_lines(spark, data_dir))
 
 
@@ -37,7 +44,7 @@ def track_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.points_preview(parse_track_points(spark, data_dir))
+    return quality.points_preview(_points(spark, data_dir))
 
 
 def late_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +52,23 @@ def late_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.copied_track_files(parse_track_points(spark, data_dir))
+    return quality.copied_track_files(_points(spark, data_dir))
 
 
 def approx_distinct_users_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.approx_distinct_users_per_cell(parse_track_points(spark, data_dir))
+    return summaries.approx_distinct_users_per_cell(_points(spark, data_dir))
 
 
 # --- label rows --------------------------------------------------------------
 
 
 def parse_label_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed intervals, written with the quarantined label rows."""
+    intervals, _ = jobs.ingest_label_rows(spark, tables.label_rows(spark, data_dir), fresh_dir(spark, "intervals"))
+    return intervals
+
+
+def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.parse_label_intervals(tables.label_rows(spark, data_dir))
 
 
@@ -64,11 +77,11 @@ def label_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mode_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.mode_vocabulary(parse_label_intervals(spark, data_dir))
+    return labels.mode_vocabulary(_intervals(spark, data_dir))
 
 
 def overlapping_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iv.overlapping_intervals(parse_label_intervals(spark, data_dir))
+    return iv.overlapping_intervals(_intervals(spark, data_dir))
 
 
 # --- steps -------------------------------------------------------------------
@@ -125,11 +138,15 @@ def attach_modes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seg.labelled_segments(_attached(spark, data_dir))
+    """Labelled segment statistics, written as a Parquet table and read back."""
+    return jobs.persist_segments(spark, seg.labelled_segments(_attached(spark, data_dir)),
+                                 fresh_dir(spark, "labelled-segments"))
 
 
 def unlabelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seg.unlabelled_segments(_attached(spark, data_dir))
+    """Unlabelled segment statistics, written as a Parquet table and read back."""
+    return jobs.persist_segments(spark, seg.unlabelled_segments(_attached(spark, data_dir)),
+                                 fresh_dir(spark, "unlabelled-segments"), labelled=False)
 
 
 def altitude_variation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +162,15 @@ def approx_speed_quantiles_by_mode(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def top_users_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.top_users_by_distance(labelled_segments(spark, data_dir))
+    return summaries.top_users_by_distance(seg.labelled_segments(_attached(spark, data_dir)))
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iv.label_coverage(parse_track_points(spark, data_dir), parse_label_intervals(spark, data_dir))
+    return iv.label_coverage(_points(spark, data_dir), _intervals(spark, data_dir))
 
 
 def unmatched_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iv.unmatched_intervals(parse_track_points(spark, data_dir), parse_label_intervals(spark, data_dir))
+    return iv.unmatched_intervals(_points(spark, data_dir), _intervals(spark, data_dir))
 
 
 def contiguous_mode_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,21 +212,28 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments fit for training; the number kept is logged."""
+    clean = features.clean_segments(_segments(spark, data_dir))
+    jobs.report_count(clean, "cleaned segments kept")
+    return clean
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.clean_segments(_segments(spark, data_dir))
 
 
 def mode_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.mode_counts_index(clean_segments(spark, data_dir))
+    return features.mode_counts_index(_clean(spark, data_dir))
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_segments(spark, data_dir)
+    clean = _clean(spark, data_dir)
     prep = features.fit_preparation(clean)
     return prep.transform(features.distinct_segments(clean))
 
 
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = features.distinct_segments(clean_segments(spark, data_dir))
+    clean = features.distinct_segments(_clean(spark, data_dir))
     return features.hash_split(clean).select(*features.SEGMENT_KEYS, "bucket", "split")
 
 
@@ -223,7 +247,7 @@ def prepare_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mode_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_segments(spark, data_dir)
+    clean = _clean(spark, data_dir)
     return clean.groupBy("mode").agg(F.count(F.lit(1)).alias("n"),
                                      *[F.avg(f).cast("double").alias(f"mean_{f}") for f in features.FEATURES])
 
@@ -258,41 +282,57 @@ def boosted_ovr_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.compare_models(_segments(spark, data_dir)).confusion()
+    """Confusion counts of the three models; one table per model is written."""
+    out = training.run_job(spark, tables.trip_segments(spark, data_dir), fresh_dir(spark, "comparison"))
+    return out.confusion
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.per_class_metrics(confusion_matrix(spark, data_dir))
+    return evaluation.per_class_metrics(
+        training.compare_models(_segments(spark, data_dir)).confusion())
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.compare_models(_segments(spark, data_dir)).scores()
+    """Accuracy and weighted F1 per model, written as one CSV report and read back."""
+    scores = training.compare_models(_segments(spark, data_dir)).scores()
+    return jobs.persist_report(spark, scores, fresh_dir(spark, "model-scores"), SCORES)
 
 
 def mode_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_scores(spark, data_dir)
+    """The whole training job, as run from its command line, over the stored segments."""
+    out = training.run_job(spark, tables.trip_segments(spark, data_dir), fresh_dir(spark, "comparison"))
+    return out.scores
 
 
 def holdout_users_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.compare_models(_segments(spark, data_dir), protocol="users").scores()
+    result = training.compare_models(_segments(spark, data_dir), protocol="users")
+    training.report_split(result.examples, by_user=True)
+    return result.scores()
 
 
 def reference_protocol_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.compare_models(_segments(spark, data_dir), protocol="reference").scores()
+    out = training.run_job(spark, tables.trip_segments(spark, data_dir), fresh_dir(spark, "comparison"),
+                           protocol="reference")
+    return out.scores
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.compare_models(_segments(spark, data_dir), names=["random_forest"]).importance()
+    """The forest's ranked importances, written as a table and read back."""
+    imp = training.compare_models(_segments(spark, data_dir), names=["random_forest"]).importance()
+    return jobs.persist_table(spark, imp, fresh_dir(spark, "importance"))
 
 
 def score_unlabelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted modes of the stored unlabelled segments, written as a table."""
     from wayfare.learning.scoring import score_unlabelled
-    return score_unlabelled(_segments(spark, data_dir))
+    return jobs.persist_table(spark, score_unlabelled(_segments(spark, data_dir)),
+                              fresh_dir(spark, "unlabelled-predictions"))
 
 
 def raw_to_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs chained: raw lines to labelled segments, then the comparison."""
+    root = fresh_dir(spark, "raw-to-scores")
     out = preprocess.run(spark, tables.track_lines(spark, data_dir), tables.label_rows(spark, data_dir),
-                         fresh_dir(spark, "segment-tables"))
+                         f"{root}/segments")
     from wayfare.sources.sinks import read_segments
-    return training.compare_models(read_segments(spark, out.labelled)).scores()
+    return training.run_job(spark, read_segments(spark, out.labelled), f"{root}/reports").scores

@@ -11,6 +11,7 @@ Run as ``python -m wayfare.plans.training <segments> <output>``.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -19,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.learning import evaluation, features, models
-from wayfare.schemas import FEATURES
+from wayfare.schemas import FEATURES, SCORES
 from wayfare.sources.sinks import read_segments, write_report_csv
 
 PROTOCOLS = ("hash", "users", "reference")
+log = logging.getLogger("wayfare")
 
 
 @dataclass
@@ -70,25 +72,56 @@ def compare_models(segments: DataFrame, protocol: str = "hash",
     return result
 
 
+@dataclass
+class JobOutputs:
+    """What the training job wrote, read back from storage."""
+
+    scores: DataFrame
+    confusion: DataFrame
+    importance: DataFrame
+    counts: dict
+
+
+def report_split(examples: DataFrame, by_user: bool = False) -> dict:
+    """Log and return row (and, by user, user) counts per side of the split."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if by_user:
+        aggs.append(F.countDistinct("user_id").alias("users"))
+    counts = {r["split"]: r.asDict() for r in examples.groupBy("split").agg(*aggs).collect()}
+    log.info("split: %s", counts)
+    return counts
+
+
+def run_job(spark: SparkSession, segments: DataFrame, output: str, protocol: str = "hash") -> JobOutputs:
+    """The whole job: counts, fits, one scores CSV, confusion per model, importances."""
+    out = output.rstrip("/")
+    counts = {r["split"]: r["n"] for r in features.split_counts(segments).collect()}
+    log.info("rows: %s", counts)
+    result = compare_models(segments, protocol)
+    conf = result.confusion()
+    conf.write.mode("overwrite").partitionBy("model").parquet(f"{out}/confusion")
+    conf = spark.read.parquet(f"{out}/confusion").select("model", "actual", "predicted", "n")
+    write_report_csv(evaluation.model_scores(conf), f"{out}/model_scores")
+    result.importance().write.mode("overwrite").parquet(f"{out}/forest_feature_importance")
+    return JobOutputs(
+        scores=spark.read.schema(SCORES).option("header", True).csv(f"{out}/model_scores"),
+        confusion=conf,
+        importance=spark.read.parquet(f"{out}/forest_feature_importance"),
+        counts=counts,
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("segments", help="location of the labelled segment Parquet table")
     parser.add_argument("output", help="folder for the reports")
     parser.add_argument("--protocol", choices=PROTOCOLS, default="hash")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName("wayfare-mode-classification").getOrCreate()
-    segments = read_segments(spark, args.segments)
-    counts = features.split_counts(segments).collect()
-    print("rows:", {r["split"]: r["n"] for r in counts})
-    result = compare_models(segments, args.protocol)
-    out = args.output.rstrip("/")
-    conf = result.confusion().cache()
-    scores = evaluation.model_scores(conf)
-    write_report_csv(scores, f"{out}/model_scores")
-    for name in result.predictions:
-        conf.where(F.col("model") == name).drop("model").write.mode("overwrite").parquet(f"{out}/confusion/{name}")
-    result.importance().write.mode("overwrite").parquet(f"{out}/forest_feature_importance")
-    for r in scores.collect():
+    out = run_job(spark, read_segments(spark, args.segments), args.output, args.protocol)
+    print("rows:", out.counts)
+    for r in out.scores.collect():
         print(f"{r['model']}: accuracy={r['accuracy']:.4f} f1={r['f1']:.4f}")
     return 0
 

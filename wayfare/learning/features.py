@@ -164,10 +164,11 @@ def split_counts(segments: DataFrame, seed: int = SPLIT_SEED, test_percent: int
     return r.select(F.coalesce(F.col("split"), F.lit("cleaned")).alias("split"), "n")
 
 
-def prepare_reference_examples(segments: DataFrame, seed: int = SPLIT_SEED,
+def prepare_random_split_examples(segments: DataFrame, seed: int = SPLIT_SEED,
                                test_fraction: float = TEST_PERCENT / 100) -> tuple[DataFrame, Preparation]:
-    """The original protocol: index and scaler fitted on all cleaned rows, then
-    one seeded random row split (repeated rows stay, and may fall on both sides)."""
+    """Index and scaler fitted on all cleaned rows, then one seeded random row
+    split. Repeated rows stay and may fall on both sides, and test rows take
+    part in the fit; kept for comparison with the hash-split default."""
     clean = clean_segments(segments)
     prep = fit_preparation(clean)
     examples = prep.transform(clean)

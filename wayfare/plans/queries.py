@@ -312,7 +312,7 @@ def holdout_users_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_protocol_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     out = training.run_job(spark, tables.trip_segments(spark, data_dir), fresh_dir(spark, "comparison"),
-                           protocol="reference")
+                           protocol="random_rows")
     return out.scores
 
 

@@ -23,7 +23,7 @@ from wayfare.learning import evaluation, features, models
 from wayfare.schemas import FEATURES, SCORES
 from wayfare.sources.sinks import read_segments, write_report_csv
 
-PROTOCOLS = ("hash", "users", "reference")
+PROTOCOLS = ("hash", "users", "random_rows")
 log = logging.getLogger("wayfare")
 
 
@@ -54,8 +54,8 @@ def prepare(segments: DataFrame, protocol: str = "hash"):
         return features.prepare_examples(segments)
     if protocol == "users":
         return features.prepare_examples(segments, split_keys=["user_id"])
-    if protocol == "reference":
-        return features.prepare_reference_examples(segments)
+    if protocol == "random_rows":
+        return features.prepare_random_split_examples(segments)
     raise ValueError(f"unknown protocol {protocol!r}; use one of {PROTOCOLS}")
 
 

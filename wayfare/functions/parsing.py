@@ -55,14 +55,23 @@ def utc_time(text: Column, fmt: str, shape: str) -> Column:
     return F.when(F.coalesce(text.rlike(shape), F.lit(False)), parsed)
 
 
+TRAJECTORY_FOLDER = "/Trajectory/"
+
+
 def track_ids_from_path(path: Column) -> tuple[Column, Column]:
     """(user_id, traj_id) of a track file ``.../<user>/Trajectory/<traj>.plt``.
 
-    The user is the folder directly before ``/Trajectory/``; the trajectory is
-    the file name without its final ``.plt``. Either is '' when absent.
+    The user is the folder directly before the last ``/Trajectory/``; the
+    trajectory is the file name after it without its final ``.plt``. Either
+    is '' when absent. Plain substring functions, no regular expression, as
+    this runs once per line.
     """
-    user = F.regexp_extract(path, r"/([^/]+)/Trajectory/[^/]*$", 1)
-    traj = F.regexp_extract(path, r"/Trajectory/([^/]+)\.plt$", 1)
+    tail = F.substring_index(path, TRAJECTORY_FOLDER, -1)
+    found = (F.locate(TRAJECTORY_FOLDER, path) > 0) & ~tail.contains("/")
+    head = F.substring(path, F.lit(1), F.length(path) - F.length(tail) - len(TRAJECTORY_FOLDER))
+    user = F.when(found & head.contains("/"), F.substring_index(head, "/", -1)).otherwise(F.lit(""))
+    is_plt = tail.endswith(".plt") & (F.length(tail) > 4)
+    traj = F.when(found & is_plt, F.substring(tail, F.lit(1), F.length(tail) - 4)).otherwise(F.lit(""))
     return user, traj
 
 

@@ -11,9 +11,22 @@ def _read(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def track_lines(spark: SparkSession, folder: str) -> DataFrame:
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer partitions than there are cores.
+
+    Per-line parsing runs in the scan's tasks. Input made of a few large
+    unsplittable pieces (one Parquet row group, a compressed text file)
+    would parse in a handful of tasks; spreading it first lets every core
+    work. Inputs that already come in many splits are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def track_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     """One row per line of a track file: file_path, line_no, value, file_modified."""
-    return _read(spark, folder, "track_lines", schemas.TRACK_LINES)
+    lines = _read(spark, folder, "track_lines", schemas.TRACK_LINES)
+    return spread_narrow_scan(lines) if spread else lines
 
 
 def label_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -19,25 +18,19 @@ def work_root(spark: SparkSession) -> str:
     tests) a fresh local folder is created and recorded in the session, so all
     later calls agree on it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="wayfare-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            pass  # the session keeps core settings fixed; the context still learns it below
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder path under the shared work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")) or ".", exist_ok=True)

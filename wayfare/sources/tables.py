@@ -11,8 +11,8 @@ def _read(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than there are cores.
+def spread_narrow_scan(df: DataFrame, keys: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are cores.
 
     Per-line parsing runs in the scan's tasks. Input made of a few large
     unsplittable pieces (one Parquet row group, a compressed text file)
@@ -20,7 +20,11 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     work. Inputs that already come in many splits are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing on the row key spreads evenly and, unlike round-robin, needs no
+    # sort of the input to stay deterministic when a task is retried.
+    return df.repartition(cores, *keys)
 
 
 def track_lines(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:

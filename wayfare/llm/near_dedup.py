@@ -9,10 +9,12 @@ Samples in bands put likely duplicates into common buckets; their similarity
 is then computed in full.
 
 Within a bucket documents are compared with a few leaders, not all with all,
-and linked to those they are like. Links join documents into components.
-Where documents of a bucket are still in different components, more of them
-become leaders for the rest, twice as many each round, until every pair in a
-common bucket is compared or connected.
+and linked to those they are like. The first leader is the document that
+meets most others over all bands, as an original does among its edited copies.
+What is left unlinked gets new leaders for as long as these link anything in
+the bucket. The work thus grows with the number of documents in buckets, not
+with its square. Two documents that are alike, yet both unlike every leader in
+each of their common buckets, are only found where others connect them.
 """
 
 from __future__ import annotations
@@ -168,32 +170,25 @@ def _compare_step(rarity, least: float):
     return compare
 
 
-def _leaders(rest: DataFrame, many: int) -> DataFrame:
-    """Leaders of every bucket that holds several components: (bucket, leader, led_from).
-
-    Its first and its last document by component, and about ``many`` others by hash.
-    """
-    one = F.struct("component", "node")
-    ends = (rest.groupBy("bucket").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.count(F.lit(1)).alias("size"))
-            .where("low.component < high.component"))
-    firm = ends.select("bucket", F.explode(F.array("low", "high")).alias("l"))
-    firm = firm.select("bucket", F.col("l.node").alias("leader"), F.col("l.component").alias("led_from"))
-    if not many:
-        return firm
-    more = rest.join(ends.select("bucket", "size"), "bucket").where(
-        F.pmod(F.xxhash64("node", F.lit(many)), F.col("size")) < many)
-    return firm.unionByName(more.select("bucket", F.col("node").alias("leader"),
-                                        F.col("component").alias("led_from"))).distinct()
+def _leaders(rest: DataFrame) -> DataFrame:
+    """Two leaders for every bucket that holds several components: (bucket, leader, led_from)."""
+    key = F.struct("component", "node")
+    ends = rest.groupBy("bucket").agg(
+        F.min(key).alias("low"), F.max(key).alias("high"), F.max(F.struct("meets", "component", "node")).alias("most"))
+    central = F.struct(F.col("most.component").alias("component"), F.col("most.node").alias("node"))
+    chosen = F.slice(F.array_distinct(F.array(central, "low", "high")), 1, 2)
+    return (ends.where("low.component < high.component").select("bucket", F.explode(chosen).alias("l"))
+            .select("bucket", F.col("l.node").alias("leader"), F.col("l.component").alias("led_from")))
 
 
 def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """Return (node, component) of all nodes that are like another in one of their buckets."""
-    spark = members.sparkSession
-    rest = members.withColumn("component", F.col("node"))
-    links = labels = spark.createDataFrame([], "node long, component long")
-    many = 0
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("meets"))
+    rest = stored(members.join(meets, "node").withColumn("component", F.col("node")), "rest")
+    links = labels = members.sparkSession.createDataFrame([], "node long, component long")
     while True:
-        leaders = stored(_leaders(rest, many), "leaders")
+        leaders = stored(_leaders(rest), "leaders")
         if leaders.isEmpty():
             return labels
         pairs = rest.join(leaders, "bucket").where("component <> led_from").select(
@@ -202,13 +197,16 @@ def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float
         compared = (stored(pairs, "pairs").join(texts, "node").join(leader_texts, "leader")
                     .select("node", "leader", "text", "leader_text")
                     .mapInArrow(_compare_step(rarity, similarity), "node long, leader long, alike boolean"))
-        found = stored(compared.where("alike").select("node", F.col("leader").alias("component")), "alike")
-        links = links.unionByName(found)
+        found = compared.where("alike").select("node", F.col("leader").alias("component"))
+        links = stored(links.unionByName(found), "alike")
         labels = stored(connected_components(links, "node", "component"), "components")
-        rest = rest.drop("component").join(
-            leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
-        rest = stored(rest.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "rest")
-        many = max(2, 2 * many)
+        rest = stored(rest.drop("component").join(labels, "node", "left")
+                      .withColumn("component", F.coalesce("component", "node")), "rest")
+        led = leaders.select("bucket", F.col("leader").alias("node")).join(rest, ["bucket", "node"])
+        led = led.select("bucket", "component").distinct()
+        won = rest.join(leaders.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti").join(
+            led, ["bucket", "component"], "left_semi").select("bucket").distinct()
+        rest = stored(rest.join(led, ["bucket", "component"], "left_anti").join(won, "bucket", "left_semi"), "rest")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

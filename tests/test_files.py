@@ -1,4 +1,4 @@
-"""Round trip: raw track and label files in a folder tree with a space in its name."""
+"""Round trip: raw track and label files in a folder tree with a space and a plus sign in its name."""
 
 import os
 
@@ -8,7 +8,7 @@ HEADER = "Geolife trajectory\nWGS 84\nAltitude is in Feet\nReserved 3\n0,2,255,M
 
 
 def test_scan_tree(spark, tmp_path):
-    root = tmp_path / "gps logs"
+    root = tmp_path / "gps + logs"
     t1 = root / "Data" / "007" / "Trajectory"
     t1.mkdir(parents=True)
     (t1 / "20081024025304.plt").write_text(

@@ -47,13 +47,27 @@ def inputs(spark):
     return pts, ivs
 
 
-def test_sketch_bracket_equals_exact(inputs):
+def test_medians_equal_the_built_in_one(inputs):
     pts, ivs = inputs
-    att = iv.attach_modes(step_kinematics(pts), ivs)
+    att = seg.labeled_steps(iv.attach_modes(step_kinematics(pts), ivs))
     keys = ["user_id", "traj_id", "mode"]
-    exact = seg.segment_measures(seg.labeled_steps(att), keys)
-    sketched = seg.segment_measures(seg.labeled_steps(att), keys, exact_limit=0)
-    _close(exact, sketched, keys)
+    got = seg.segment_measures(att, keys).select(*keys, "median_speed")
+    want = att.groupBy(*keys).agg(F.median("speed").alias("median_speed"))
+    _close(got, want.join(got.select(*keys), keys, "left_semi"), keys)
+
+
+def test_far_off_dates_add_few_rows(spark, inputs):
+    """A label that ends in 9998 is spread over its user's active hours only."""
+    pts, _ = inputs
+    steps = step_kinematics(pts)
+    user = pts.select("user_id").first()[0]
+    label = spark.createDataFrame([(user, "2000-01-01 00:00:00", "9998-01-01 00:00:00", "walk")],
+                                  "user_id string, s string, e string, mode string")
+    label = label.select("user_id", F.to_timestamp("s").alias("start_ts"), F.to_timestamp("e").alias("end_ts"), "mode")
+    hours = steps.where(F.col("user_id") == user).select(iv.CHUNK_COL).distinct().count()
+    assert iv.explode_intervals(label, steps).count() == hours
+    matched = iv.attach_modes(steps, label).where("mode = 'walk'").count()
+    assert matched == pts.where(F.col("user_id") == user).count()
 
 
 def test_chunking_and_partitioning_do_not_matter(spark, inputs):

@@ -158,10 +158,11 @@ def prepare_examples(segments: DataFrame, fit_on: str = "train", seed: int = SPL
 
 
 def split_counts(segments: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
-    """Rows cleaned, and on each side of the split, in one pass (a rollup)."""
+    """Rows cleaned, and on each side of the split; always three rows, from one pass."""
     clean = hash_split(clean_segments(segments), seed=seed, test_percent=test_percent)
-    r = clean.rollup("split").agg(F.count(F.lit(1)).alias("n"))
-    return r.select(F.coalesce(F.col("split"), F.lit("cleaned")).alias("split"), "n")
+    n = clean.agg(F.count(F.lit(1)).alias("cleaned"),
+                  *[F.count_if(F.col("split") == side).alias(side) for side in ("train", "test")])
+    return n.unpivot([], ["cleaned", "train", "test"], "split", "n")
 
 
 def prepare_random_split_examples(segments: DataFrame, seed: int = SPLIT_SEED,

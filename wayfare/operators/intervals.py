@@ -19,18 +19,30 @@ from wayfare.operators.sequence import CHUNK_COL, DEFAULT_CHUNK_SECONDS, chunk_s
 
 ATTACHED_COLUMNS = ["user_id", "traj_id", "seq", "timestamp", "distance", "speed", "accel",
                     "stop_time", "mode"]
+#: Chunks in a block when intervals are cut to the time in which their user is active.
+BLOCK_CHUNKS = 512
 
 
-def explode_intervals(intervals: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """One row per (interval, chunk it touches). Empty and reversed intervals match
-    nothing and are dropped first (a reversed sequence would count downwards)."""
-    return (intervals.where(F.col("start_ts") < F.col("end_ts"))
-            .select("user_id", "start_ts", "end_ts", "mode",
-                    F.explode(chunk_span(F.col("start_ts"), F.col("end_ts"), chunk_seconds)).alias(CHUNK_COL)))
+def explode_intervals(intervals: DataFrame, active: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """One row per interval and chunk of ``active`` (user_id, chunk) that it touches.
+
+    Intervals are first cut into long blocks of chunks and only blocks with
+    activity of the user are looked into, so an interval that ends in a
+    far-off year adds few rows. Empty and reversed intervals match nothing.
+    """
+    index = lambda micros: F.floor(micros / F.lit(float(chunk_seconds) * 1_000_000)).cast("bigint")
+    block = lambda c: F.floor(F.col(c) / BLOCK_CHUNKS).cast("bigint")
+    spans = intervals.where(F.col("start_ts") < F.col("end_ts")).select(
+        "user_id", "start_ts", "end_ts", "mode",
+        index(F.unix_micros("start_ts")).alias("_first"), index(F.unix_micros("end_ts") - 1).alias("_last"))
+    spans = spans.withColumn("_block", F.explode(F.sequence(block("_first"), block("_last"))))
+    active = active.select("user_id", CHUNK_COL).distinct().withColumn("_block", block(CHUNK_COL))
+    return (spans.join(active, ["user_id", "_block"]).where(F.col(CHUNK_COL).between(F.col("_first"), F.col("_last")))
+            .select("user_id", "start_ts", "end_ts", "mode", CHUNK_COL))
 
 
 def _match(steps: DataFrame, intervals: DataFrame, chunk_seconds: int) -> DataFrame:
-    iv = explode_intervals(intervals, chunk_seconds).select(
+    iv = explode_intervals(intervals, steps, chunk_seconds).select(
         F.col("user_id").alias("_iu"), F.col(CHUNK_COL).alias("_ic"),
         "start_ts", "end_ts", F.col("mode").alias("mode"))
     cond = ((steps["user_id"] == iv["_iu"]) & (steps[CHUNK_COL] == iv["_ic"])
@@ -115,9 +127,8 @@ def unmatched_intervals(points: DataFrame, intervals: DataFrame,
     from wayfare.operators.sequence import time_chunk
     counted = intervals.groupBy("user_id", "start_ts", "end_ts", "mode").agg(F.count(F.lit(1)).alias("n_rows"))
     keyed = counted
-    ex = keyed.where(F.col("start_ts") < F.col("end_ts")).select(
-        "user_id", "start_ts", "end_ts", "mode",
-        F.explode(chunk_span(F.col("start_ts"), F.col("end_ts"), chunk_seconds)).alias(CHUNK_COL))
+    active = points.select("user_id", time_chunk(F.col("timestamp"), chunk_seconds).alias(CHUNK_COL))
+    ex = explode_intervals(keyed, active, chunk_seconds)
     p = (points.select(F.col("user_id").alias("_pu"), F.col("timestamp").alias("_t"))
          .withColumn("_pc", time_chunk(F.col("_t"), chunk_seconds)))
     hit = ex.join(p, (ex["user_id"] == p["_pu"]) & (ex[CHUNK_COL] == p["_pc"])

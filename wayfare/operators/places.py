@@ -1,10 +1,11 @@
 """Recurring places: stop episodes of all users grouped by spatial proximity.
 
-Stops are snapped to a grid (about 200 m cells by default). Occupied cells
-that touch, including diagonally, form one place: connected components are
-found by min-label propagation over the occupied cells, a few small joins
-per round on a table with one row per cell, never per stop. A hot cell
-(a home visited by many users) is still one row.
+Stops are snapped to a grid (about 200 m cells by default). Every occupied
+cell belongs with the touching cell, diagonals included, that holds the most
+stops, itself counted; following these links leads uphill to a local peak, and
+the cells of one peak are a place. A long row of equally visited cells is one
+place, while a dense city splits into its peaks. The work is on a table with
+one row per cell, so a hot cell (a home visited by many users) is one row.
 """
 
 from __future__ import annotations
@@ -12,41 +13,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.session import work_root
+from wayfare.operators.components import connected_components
+from wayfare.session import stored
 
 DEFAULT_CELL_DEGREES = 0.002
-MAX_ROUNDS = 200
+ROW = 1 << 32
 
 
-def _cells(stops: DataFrame, cell_degrees: float) -> DataFrame:
-    return stops.select(
-        "*",
-        F.floor(F.col("lat") / F.lit(cell_degrees)).cast("bigint").alias("cy"),
-        F.floor(F.col("lon") / F.lit(cell_degrees)).cast("bigint").alias("cx"),
-    )
+def with_cells(stops: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Add ``cell``, the number of the stop's grid cell: row times 2^32 plus column."""
+    index = lambda c: F.floor(F.col(c) / F.lit(cell_degrees)).cast("bigint")
+    return stops.withColumn("cell", index("lat") * ROW + index("lon"))
+
+
+def place_of_cells(celled: DataFrame) -> DataFrame:
+    """(cell, place_id) for every occupied cell; a place is named by its smallest cell."""
+    counted = stored(celled.groupBy("cell").agg(F.count(F.lit(1)).alias("stops")), "cells")
+    steps = F.array(*[F.lit(dy * ROW + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    height = F.struct("stops", (-F.col("cell")).alias("order"), "cell")
+    # Each cell offers itself to the cells around it, and each keeps the highest offer.
+    offers = counted.select(F.explode(F.transform(steps, lambda d: F.col("cell") + d)).alias("near"), height.alias("top"))
+    uphill = (offers.join(counted.select(F.col("cell").alias("near")), "near")
+              .groupBy("near").agg(F.max("top")["cell"].alias("top")))
+    places = connected_components(uphill, "near", "top")
+    return (counted.select("cell").join(places, F.col("cell") == F.col("node"), "left")
+            .select("cell", F.coalesce("component", "cell").alias("place_id")))
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(cy, cx, place_cy, place_cx): each occupied cell and its component's smallest cell."""
-    spark = cells.sparkSession
-    work_root(spark)
-    occupied = cells.select("cy", "cx").distinct()
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    near = (occupied.select("cy", "cx", F.explode(offsets).alias("o"))
-            .select("cy", "cx", (F.col("cy") + F.col("o.dy")).alias("ny"), (F.col("cx") + F.col("o.dx")).alias("nx")))
-    edges = (near.join(occupied.select(F.col("cy").alias("ny"), F.col("cx").alias("nx")), ["ny", "nx"])
-             .select("cy", "cx", "ny", "nx")).checkpoint()
-    labels = occupied.select("cy", "cx", F.struct("cy", "cx").alias("lab"))
-    for _ in range(max_rounds):
-        nb = labels.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("lab").alias("nlab"))
-        new = (edges.join(nb, ["ny", "nx"]).groupBy("cy", "cx").agg(F.min("nlab").alias("lab"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("lab", "old"), ["cy", "cx"])
-                   .where(F.col("lab") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("cy", "cx", F.col("lab.cy").alias("place_cy"), F.col("lab.cx").alias("place_cx"))
+def place_visits(stops: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+    """Every stop episode with the ``place_id`` it belongs to."""
+    celled = stored(with_cells(stops, cell_degrees), "stops")
+    return celled.join(place_of_cells(celled), "cell")
 
 
 def stop_location_clusters(stops: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES) -> DataFrame:
@@ -54,17 +51,11 @@ def stop_location_clusters(stops: DataFrame, cell_degrees: float = DEFAULT_CELL_
 
     ``stops`` are stop episodes (:func:`wayfare.operators.episodes.stop_episodes`).
     """
-    s = _cells(stops, cell_degrees)
-    comp = connected_cells(s)
-    tagged = s.join(comp, ["cy", "cx"])
-    g = tagged.groupBy("place_cy", "place_cx").agg(
+    return place_visits(stops, cell_degrees).groupBy("place_id").agg(
         F.count(F.lit(1)).alias("n_visits"),
         F.count_distinct("user_id").alias("n_users"),
         F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
         F.sum("duration_seconds").alias("total_stop_seconds"),
         F.min("start_time").alias("first_visit"), F.max("end_time").alias("last_visit"),
-        F.count_distinct("cy", "cx").alias("n_cells"),
+        F.count_distinct("cell").alias("n_cells"),
     )
-    return g.select(
-        F.concat_ws(":", "place_cy", "place_cx").alias("place_id"),
-        "n_visits", "n_users", "lat", "lon", "total_stop_seconds", "first_visit", "last_visit", "n_cells")

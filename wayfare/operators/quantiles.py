@@ -4,11 +4,10 @@ Spark's exact ``median`` keeps every distinct value of a group in a single
 aggregation buffer, which fails when one group holds a large share of the
 data. :func:`exact_median` instead brackets the two middle ranks:
 
-1. one partial aggregate per group gives the count, minimum, maximum and an
-   approximate quantile sketch (bounded memory, merged map-side);
-2. groups with at most ``exact_limit`` values use [min, max] as bracket;
-   larger groups use sketch quantiles just below and above the middle, which
-   provably enclose the middle ranks;
+1. one partial aggregate per group gives the count and an approximate
+   quantile sketch (bounded memory, merged map-side);
+2. sketch quantiles just below and above the middle enclose the middle ranks,
+   whatever the group's size;
 3. a second partial aggregate counts values below and at the bracket ends and
    collects only values strictly inside it, a small fraction of a big group.
 
@@ -23,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 1_000_000
-EXACT_LIMIT = 1_000_000
+SKETCH_ACCURACY = 10_000
 _MARGIN = 4.0 / SKETCH_ACCURACY
 
 
@@ -32,24 +30,14 @@ def median_sketch_columns(value: Column) -> list[Column]:
     """Aggregate columns to add to a group's first pass for :func:`exact_median`."""
     return [
         F.count(value).alias("_mn"),
-        F.min(value).alias("_mlo_all"),
-        F.max(value).alias("_mhi_all"),
         F.percentile_approx(value, F.array(F.lit(0.5 - _MARGIN), F.lit(0.5 + _MARGIN)),
                             SKETCH_ACCURACY).alias("_msk"),
     ]
 
 
-def with_bracket(first: DataFrame, exact_limit: int = EXACT_LIMIT) -> DataFrame:
-    """Replace the sketch columns of a first pass by the bracket ``_lo``, ``_hi``.
-
-    Groups of at most ``exact_limit`` values use their minimum and maximum,
-    so every value is a candidate; larger groups use the sketch quantiles
-    just below and above the middle.
-    """
-    small = F.col("_mn") <= F.lit(exact_limit)
-    return (first.withColumn("_lo", F.when(small, F.col("_mlo_all")).otherwise(F.col("_msk")[0]))
-            .withColumn("_hi", F.when(small, F.col("_mhi_all")).otherwise(F.col("_msk")[1]))
-            .drop("_mlo_all", "_mhi_all", "_msk"))
+def with_bracket(first: DataFrame) -> DataFrame:
+    """Replace the sketch column of a first pass by the bracket ``_lo``, ``_hi`` around the middle."""
+    return first.withColumns({"_lo": F.col("_msk")[0], "_hi": F.col("_msk")[1]}).drop("_msk")
 
 
 def bracket_counts(v: Column, lo: Column, hi: Column) -> list[Column]:
@@ -78,8 +66,7 @@ def median_from_bracket(n: Column, lo: Column, hi: Column) -> Column:
     return F.when(n > 0, F.when(k_lo == k_hi, a).otherwise(F.lit(0.5) * a + F.lit(0.5) * b))
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str,
-                 exact_limit: int = EXACT_LIMIT, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
     """Exact interpolated median of ``value`` per group of ``keys``.
 
     A general form for any grouping: the bracket is joined back on the group
@@ -87,7 +74,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str,
     bracket back without moving the rows (see
     :func:`wayfare.operators.segments.segment_measures`).
     """
-    first = with_bracket(df.groupBy(*keys).agg(*median_sketch_columns(F.col(value))), exact_limit)
+    first = with_bracket(df.groupBy(*keys).agg(*median_sketch_columns(F.col(value))))
     br = first.select(*[F.col(k).alias(f"_bk_{k}") for k in keys], "_mn", "_lo", "_hi")
     cond = [F.col(k).eqNullSafe(F.col(f"_bk_{k}")) for k in keys]
     second = (df.select(*keys, value).join(br, on=cond, how="inner")

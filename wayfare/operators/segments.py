@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.quantiles import EXACT_LIMIT, bracket_counts, median_from_bracket, median_sketch_columns, with_bracket
+from wayfare.operators.quantiles import bracket_counts, median_from_bracket, median_sketch_columns, with_bracket
 from wayfare.operators.sequence import CHUNK_COL, running_count, with_predecessors
 
 MEASURES = ["total_distance_m", "max_speed", "median_speed", "var_speed", "mean_accel", "max_accel",
@@ -31,16 +31,16 @@ def _duration(start: str = "start_time", end: str = "end_time"):
     return (F.unix_seconds(F.col(end)) - F.unix_seconds(F.col(start))).cast("bigint")
 
 
-def segment_measures(rows: DataFrame, keys: Sequence[str], exact_limit: int = EXACT_LIMIT) -> DataFrame:
+def segment_measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The eleven measures per group of ``keys``; groups lasting 0 s are dropped.
 
     ``rows`` are steps carrying the time-chunk column and hash-partitioned by
     (user_id, chunk), as the kinematics leave them. Two partial aggregates:
     the first gives every measure but the median, plus a quantile sketch
     that brackets the middle ranks; each group's result then travels back to
-    its own steps through a small per-(user, chunk) lookup (a group spans
-    the chunks between its first and last step), so the steps are not
-    shuffled again, and the second aggregate collects only the values
+    its own steps through a small per-(user, chunk) lookup (one row for each
+    chunk that holds steps of the group, so a single wrong date adds one),
+    and the steps are not shuffled again, and the second aggregate collects only the values
     inside the bracket. See :mod:`wayfare.operators.quantiles`.
     """
     first = rows.groupBy(*keys).agg(
@@ -52,18 +52,17 @@ def segment_measures(rows: DataFrame, keys: Sequence[str], exact_limit: int = EX
         F.sum("stop_time").alias("stop_duration_seconds"),
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
-        F.min(CHUNK_COL).alias("_c0"),
-        F.max(CHUNK_COL).alias("_c1"),
+        F.collect_set(CHUNK_COL).alias("_chunks"),
         *median_sketch_columns(F.col("speed")),
     )
     first = first.withColumn("duration_seconds", _duration()).where(F.col("duration_seconds") > 0)
-    first = with_bracket(first, exact_limit)
+    first = with_bracket(first)
     carried = ["total_distance_m", "max_speed", "var_speed", "mean_accel", "max_accel",
                "stop_duration_seconds", "start_time", "end_time", "duration_seconds", "_mn", "_lo", "_hi"]
     rest = [k for k in keys if k != "user_id"]
     spans = first.select(
         "user_id", F.struct(*rest).alias("_k"), F.struct(*carried).alias("_seg"),
-        F.explode(F.sequence("_c0", "_c1")).alias(CHUNK_COL))
+        F.explode("_chunks").alias(CHUNK_COL))
     lookup = (spans.groupBy("user_id", CHUNK_COL)
               .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_seg"))).alias("_segs")))
     joined = rows.select(*keys, CHUNK_COL, "speed").join(lookup, ["user_id", CHUNK_COL], "inner")

@@ -124,6 +124,13 @@ def stop_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters(episodes.stop_episodes(_steps(spark, data_dir)))
 
 
+def place_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop episode with the recurring place it belongs to."""
+    from wayfare.operators.places import place_visits as visits
+    return visits(episodes.stop_episodes(_steps(spark, data_dir))).select(
+        "user_id", "traj_id", "first_seq", "place_id", "start_time", "end_time", "duration_seconds", "lat", "lon")
+
+
 # --- labelled steps ----------------------------------------------------------
 
 ATTACHED = ["user_id", "traj_id", "seq", "timestamp", "distance", "speed", "accel", "stop_time", "mode"]
@@ -193,6 +200,16 @@ def user_mode_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.user_mode_share(_latest(spark, data_dir))
 
 
+def daily_mode_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and UTC day, the seconds spent in each transport mode, one column a mode."""
+    return summaries.daily_mode_matrix(_latest(spark, data_dir))
+
+
+def trajectory_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of step time in five speed bands, per trajectory and mode."""
+    return summaries.speed_profile(_attached(spark, data_dir))
+
+
 def user_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.user_daily_distance(_latest(spark, data_dir))
 
@@ -306,7 +323,7 @@ def mode_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_users_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     result = training.compare_models(_segments(spark, data_dir), protocol="users")
-    training.report_split(result.examples, by_user=True)
+    training.count_split(result.examples).write.parquet(f"{fresh_dir(spark, 'split-counts')}/row_counts")
     return result.scores()
 
 

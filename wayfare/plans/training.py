@@ -82,22 +82,20 @@ class JobOutputs:
     counts: dict
 
 
-def report_split(examples: DataFrame, by_user: bool = False) -> dict:
-    """Log and return row (and, by user, user) counts per side of the split."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if by_user:
-        aggs.append(F.countDistinct("user_id").alias("users"))
-    counts = {r["split"]: r.asDict() for r in examples.groupBy("split").agg(*aggs).collect()}
-    log.info("split: %s", counts)
-    return counts
+def count_split(examples: DataFrame) -> DataFrame:
+    """Rows and users of the split that the models use: one row each for 'cleaned', 'train' and 'test'."""
+    sides = F.explode(F.array(F.lit("cleaned"), F.col("split"))).alias("split")
+    counted = examples.select(sides, "user_id").groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))
+    names = examples.sparkSession.createDataFrame([("cleaned",), ("train",), ("test",)], "split string")
+    return names.join(counted, "split", "left").fillna(0)
 
 
 def run_job(spark: SparkSession, segments: DataFrame, output: str, protocol: str = "hash") -> JobOutputs:
     """The whole job: counts, fits, one scores CSV, confusion per model, importances."""
     out = output.rstrip("/")
-    counts = {r["split"]: r["n"] for r in features.split_counts(segments).collect()}
-    log.info("rows: %s", counts)
     result = compare_models(segments, protocol)
+    count_split(result.examples).write.mode("overwrite").parquet(f"{out}/row_counts")
     conf = result.confusion()
     conf.write.mode("overwrite").partitionBy("model").parquet(f"{out}/confusion")
     conf = spark.read.parquet(f"{out}/confusion").select("model", "actual", "predicted", "n")
@@ -107,7 +105,7 @@ def run_job(spark: SparkSession, segments: DataFrame, output: str, protocol: str
         scores=spark.read.schema(SCORES).option("header", True).csv(f"{out}/model_scores"),
         confusion=conf,
         importance=spark.read.parquet(f"{out}/forest_feature_importance"),
-        counts=counts,
+        counts={r["split"]: r["rows"] for r in spark.read.parquet(f"{out}/row_counts").collect()},
     )
 
 

@@ -13,12 +13,17 @@ file path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare import schemas
 
 
+def _plain_path() -> Column:
+    """The scanned file's path without URL escapes; a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_track_lines(spark: SparkSession, root: str, pattern: str = "*.plt") -> DataFrame:
     """Every line of every track file under ``root``: file_path, line_no, value, file_modified.
 
@@ -27,7 +32,7 @@ def scan_track_lines(spark: SparkSession, root: str, pattern: str = "*.plt") ->
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
            .text(root, wholetext=True)
-           .select(F.url_decode(F.col("_metadata.file_path")).alias("path"),
+           .select(_plain_path().alias("path"),
                    F.col("_metadata.file_modification_time").alias("file_modified"),
                    F.col("value")))
     raw = raw.withColumn("path", F.regexp_replace("path", "^file:(//)?", ""))
@@ -45,7 +50,7 @@ def scan_label_rows(spark: SparkSession, root: str, pattern: str = "labels.txt")
     schema = "start_time string, end_time string, transport_mode string"
     rows = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
             .csv(root, schema=schema, sep="\t", header=True)
-            .select(F.url_decode(F.col("_metadata.file_path")).alias("file_path"),
+            .select(_plain_path().alias("file_path"),
                     "start_time", "end_time", "transport_mode"))
     rows = rows.withColumn("file_path", F.regexp_replace("file_path", "^file:(//)?", ""))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.LABEL_ROWS.fields])

@@ -89,16 +89,15 @@ def _share_below(counts: np.ndarray, discount: float) -> float:
     return float(np.minimum(counts, discount).sum() / max(1, counts.sum()))
 
 
-def ratio_table(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Log of toxic over ordinary chance for every expression; 0 where it is unknown or may be chance.
+def telling_expressions(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expressions whose log of toxic over ordinary chance is beyond chance, and that log.
 
     ``keys`` holds twice the expression, plus 1 for the toxic class.
     """
-    table = np.zeros(SYMBOLS**ORDER, np.float16)
     known, at = np.unique(keys >> 1, return_inverse=True)
     classes = [np.bincount(at, docs * (keys & 1 == k), len(known)) for k in (0, 1)]
     if not all(c.sum() for c in classes):
-        return table
+        return known[:0], np.zeros(0, np.float16)
     scarce = int(classes[1].sum() < classes[0].sum())
     freed = _share_below(classes[scarce], DISCOUNT)
     low, high = 0.0, float(classes[1 - scarce].max())
@@ -110,19 +109,21 @@ def ratio_table(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     ordinary, toxic = (np.maximum(c - d, 0) / c.sum() + backoff for c, d in zip(classes, discounts))
     ratio = np.log(toxic / ordinary)
     error = np.sqrt(1 / (classes[0] + 0.5) + 1 / (classes[1] + 0.5))
-    table[known] = np.where(np.abs(ratio) > np.maximum(LEAST_RATIO, LEAST_ERRORS * error), ratio, 0)
-    return table
+    telling = np.abs(ratio) > np.maximum(LEAST_RATIO, LEAST_ERRORS * error)
+    return known[telling], ratio[telling].astype(np.float16)
 
 
-def _ratios(docs: DataFrame, table: np.ndarray, columns: list[str]) -> DataFrame:
+def _ratios(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], columns: list[str]) -> DataFrame:
     """``columns`` and the mean log ratio of every text's expressions; 0 without any."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(SYMBOLS**ORDER, np.float16)
+        table[shared.value[0]] = shared.value[1]
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, bounds = _expressions(part.column("text"))
-                sums = np.concatenate([[0.0], np.cumsum(shared.value[grams], dtype=np.float64)])
+                sums = np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])
                 mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(mean)],
                                                  [*columns, "ratio"])
@@ -164,11 +165,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = (known.where(~for_curve).select("toxic", "text").mapInArrow(_count, "gram long, docs long")
               .groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow())
-    table = ratio_table(counts.column("gram").to_numpy(), counts.column("docs").to_numpy())
-    binned = (_ratios(known.where(for_curve), table, ["toxic"])
+    model = telling_expressions(counts.column("gram").to_numpy(), counts.column("docs").to_numpy())
+    binned = (_ratios(known.where(for_curve), model, ["toxic"])
               .groupBy("toxic", F.round(F.col("ratio") / STEP).alias("bin")).count().toArrow())
     slope, offset = fit_curve(binned.column("bin").to_numpy() * STEP, binned.column("toxic").to_numpy(),
                               binned.column("count").to_numpy().astype(float))
-    scored = _ratios(docs.withColumn("held_out", held_out), table, ["doc_id", "held_out"])
+    scored = _ratios(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
     return scored.select("doc_id", "held_out",
                          (1 / (1 + F.exp(-(F.col("ratio") * slope + offset)))).alias("score"))

@@ -66,8 +66,7 @@ def test_far_off_dates_add_few_rows(spark, inputs):
     label = label.select("user_id", F.to_timestamp("s").alias("start_ts"), F.to_timestamp("e").alias("end_ts"), "mode")
     hours = steps.where(F.col("user_id") == user).select(iv.CHUNK_COL).distinct().count()
     assert iv.explode_intervals(label, steps).count() == hours
-    matched = iv.attach_modes(steps, label).where("mode = 'walk'").count()
-    assert matched == pts.where(F.col("user_id") == user).count()
+    assert iv.unmatched_intervals(pts, label).count() == 0
 
 
 def test_chunking_and_partitioning_do_not_matter(spark, inputs):

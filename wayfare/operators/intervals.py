@@ -42,9 +42,10 @@ def explode_intervals(intervals: DataFrame, active: DataFrame, chunk_seconds: in
 
 
 def _match(steps: DataFrame, intervals: DataFrame, chunk_seconds: int) -> DataFrame:
-    iv = explode_intervals(intervals, steps, chunk_seconds).select(
-        F.col("user_id").alias("_iu"), F.col(CHUNK_COL).alias("_ic"),
-        "start_ts", "end_ts", F.col("mode").alias("mode"))
+    # The hours are not taken from the steps here: that would parse and shuffle all points a second time.
+    iv = intervals.where(F.col("start_ts") < F.col("end_ts")).select(
+        F.col("user_id").alias("_iu"), "start_ts", "end_ts", "mode",
+        F.explode(chunk_span(F.col("start_ts"), F.col("end_ts"), chunk_seconds)).alias("_ic"))
     cond = ((steps["user_id"] == iv["_iu"]) & (steps[CHUNK_COL] == iv["_ic"])
             & (iv["start_ts"] <= steps["timestamp"]) & (steps["timestamp"] < iv["end_ts"]))
     return steps.join(iv, cond, "left").drop("_iu", "_ic")

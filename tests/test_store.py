@@ -30,31 +30,40 @@ def _same(a, b):
 def test_refresh_with_a_stopped_run(spark, tmp_path):
     d = data_dir("sf0.001")
     lines, label_rows = tables.track_lines(spark, d), tables.label_rows(spark, d)
-    store = SegmentStore(str(tmp_path / "store"), partitions=4)
+    store = SegmentStore(str(tmp_path / "store"))
     cut = dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)
     assert refresh(spark, store, lines.where(F.col("file_modified") <= F.lit(cut)), label_rows)
-    attempts, last, cutoff = store.committed(spark)
+    last, cutoff = store.progress(spark)
     assert last == 1 and cutoff is not None and cutoff <= int(cut.timestamp()) * 1_000_000
+    before = store.segments(spark).count()
     # A run that wrote its points and segments but stopped before committing.
-    pending = lines.where(F.unix_micros("file_modified") > F.lit(cutoff))
-    stage_lines(store, pending, "astopped")
-    parts = [r[0] for r in spark.read.parquet(store.path("points")).where("attempt = 'astopped'")
-             .select("part").distinct().collect()]
-    rebuild_segments(spark, store, label_rows, attempts + ["astopped"], parts)
+    stage_lines(store, lines.where(F.unix_micros("file_modified") > F.lit(cutoff)), "stopped")
+    rebuild_segments(spark, store, label_rows, "stopped")
+    assert store.segments(spark).count() == before
     assert refresh(spark, store, lines, label_rows)
     assert not refresh(spark, store, lines, label_rows)  # nothing new landed
-    got = store.segments(spark).drop("part")
-    assert _same(_rounded(got), _rounded(_full(lines, label_rows)))
-    # The stopped attempt's points are never counted.
-    attempts, _, _ = store.committed(spark)
-    assert store.points(spark, attempts).count() == tracks.parse_track_points(lines).count()
+    assert _same(_rounded(store.segments(spark)), _rounded(_full(lines, label_rows)))
+    assert store.points(spark).count() == tracks.parse_track_points(lines).count()
+    assert store.rejects(spark).count() == tracks.track_line_rejects(lines).count()
 
 
-def test_replayed_batch_is_ignored(spark, tmp_path):
+def test_a_file_that_lands_again_replaces_its_points(spark, tmp_path):
     d = data_dir("sf0.001")
     lines, label_rows = tables.track_lines(spark, d), tables.label_rows(spark, d)
-    store = SegmentStore(str(tmp_path / "store"), partitions=4)
+    store = SegmentStore(str(tmp_path / "store"))
     assert apply_batch(spark, store, lines, label_rows, run=0)
-    assert not apply_batch(spark, store, lines, label_rows, run=0)
-    attempts, _, _ = store.committed(spark)
-    assert store.points(spark, attempts).count() == tracks.parse_track_points(lines).count()
+    assert not apply_batch(spark, store, lines, label_rows, run=0)  # a replayed batch
+    points, old = store.points(spark).count(), store.segment_versions(spark)
+    first = old.select("attempt").distinct().first()[0]
+    # The same file with a later landing time, and only half of its lines.
+    path = tracks.track_file_summary(lines).orderBy(F.desc("n_points")).first()["file_path"]
+    again = (lines.where((F.col("file_path") == path) & (F.col("line_no") % 2 == 0))
+             .withColumn("file_modified", F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))))
+    assert apply_batch(spark, store, again, label_rows, run=1)
+    gone = tracks.parse_track_points(lines.where(F.col("file_path") == path)).count()
+    assert store.points(spark).count() == points - gone + tracks.parse_track_points(again).count()
+    new = store.segment_versions(spark)
+    one_trajectory = new.where(F.col("attempt") != first).select("user_id", "traj_id").distinct()
+    assert one_trajectory.count() == 1
+    rest = lines.where(F.col("file_path") != path).unionByName(again)
+    assert _same(_rounded(store.segments(spark)), _rounded(_full(rest, label_rows)))

@@ -8,8 +8,8 @@ classified once and written with ``foreachBatch``:
   micro-batch into its own ``batch=<id>`` partition with dynamic overwrite,
   so a batch replayed after a failure replaces rather than duplicates;
 * :func:`start_segment_maintenance` feeds each micro-batch to a
-  :class:`wayfare.streaming.store.SegmentStore`, which rebuilds the segments
-  of every trajectory partition with new points; label rows are a static
+  :class:`wayfare.streaming.store.SegmentStore`, which computes the segments
+  of every trajectory with new files again; label rows are a static
   table read in full. Late files are never dropped: there is no watermark,
   since a trajectory's statistics depend on all of its points.
 

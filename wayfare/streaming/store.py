@@ -1,23 +1,20 @@
 """A folder of point and segment tables kept current as track files land.
 
-Layout under the store root::
-
-    points/part=P/attempt=A/      typed points of one write attempt
-    rejects/attempt=A/            quarantined track lines
-    labelled/part=P/              labelled segments of trajectories hashed to P
-    unlabelled/part=P/            unlabelled segments, same hashing
-    runs/run=R/                   commit log: run id, landing cutoff, attempt
-
-Every write attempt gets a fresh id. Points become visible only once their
-attempt is recorded in the commit log, which is written last, so a run
-stopped midway leaves nothing that later readers count. Segments are replaced
-per trajectory hash partition (dynamic partition overwrite): a run rebuilds
-every partition that holds a trajectory with new points, from all committed
-points of that partition plus its own. A restarted run sees at least the
-files of the stopped one, so it rebuilds every partition that run touched,
-and the tables end up equal to a full rebuild over all files. Adding points
-never removes a segment, so a rebuilt partition is never left empty while
-stale rows remain.
+Layout under the store root, where every write attempt has a fresh id A::
+
+    files/attempt=A/          the landed track files: path, landing time, trajectory
+    lines/attempt=A/kind=K/   their typed points (K = point) and quarantined lines (K = reject)
+    segments/attempt=A/       segments of every trajectory that these files belong to
+    runs/run=R/               commit log: run id, landing cutoff, attempt
+
+Nothing written is ever changed. A run recomputes only the trajectories with
+newly landed files, and commits by adding its attempt to the log, which it does
+last; until then readers see none of it, and a run stopped midway is simply
+done again. Readers take a trajectory's segments from the newest committed run
+that touched it.
+
+A file that lands again with a later time replaces its earlier version. Parts
+of one file that arrive in several batches with the same time count together.
 """
 
 from __future__ import annotations
@@ -25,145 +22,124 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from wayfare import schemas
+from wayfare.functions.parsing import track_ids_from_path
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import step_kinematics
 from wayfare.sources import labels, tracks
 
-DEFAULT_PARTITIONS = 64
-
-RUN_LOG = StructType([
-    StructField("run", LongType()),
-    StructField("cutoff", TimestampType()),
-    StructField("attempt", StringType()),
-])
-
+RUNS = StructType().add("run", "long").add("cutoff", "timestamp").add("attempt", "string")
+FILES = (StructType().add("file_path", "string").add("landed", "long").add("user_id", "string")
+         .add("traj_id", "string").add("attempt", "string"))
+LINES = (StructType(list(schemas.POINTS.fields)).add("file_path", "string").add("landed", "long")
+         .add("line_no", "integer").add("value", "string").add("reason", "string")
+         .add("attempt", "string").add("kind", "string"))
+SEGMENTS = StructType(list(schemas.SEGMENTS.fields)).add("attempt", "string")
 
-def trajectory_part(partitions: int):
-    return F.pmod(F.xxhash64("user_id", "traj_id"), F.lit(partitions)).cast("int")
+#: What identifies one version of a file within an attempt.
+VERSION = ["attempt", "file_path", "landed"]
 
 
 @dataclass(frozen=True)
 class SegmentStore:
     root: str
-    partitions: int = DEFAULT_PARTITIONS
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    # --- commit log -------------------------------------------------------
-
-    def runs(self, spark: SparkSession) -> DataFrame:
+    def table(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         try:
-            return spark.read.schema(RUN_LOG).parquet(self.path("runs"))
-        except Exception as e:  # no run committed yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return spark.createDataFrame([], RUN_LOG)
+            return spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":  # nothing written yet
+                return spark.createDataFrame([], schema)
             raise
 
-    def committed(self, spark: SparkSession) -> tuple[list[str], int | None, int | None]:
-        """Committed attempt ids, the last run id and the latest cutoff in epoch
-        microseconds (kept as a number, so no time zone is involved)."""
-        rows = self.runs(spark).select("run", "attempt", F.unix_micros("cutoff").alias("cutoff_us")).collect()
-        attempts = [r["attempt"] for r in rows]
-        last = max((r["run"] for r in rows), default=None)
-        cutoff = max((r["cutoff_us"] for r in rows if r["cutoff_us"] is not None), default=None)
-        return attempts, last, cutoff
+    def runs(self, spark: SparkSession) -> DataFrame:
+        """The commit log."""
+        return self.table(spark, "runs", RUNS)
 
-    def commit(self, spark: SparkSession, run: int, cutoff_us: int | None, attempt: str) -> None:
-        row = (spark.createDataFrame([(int(run), cutoff_us, attempt)], "run bigint, cutoff_us bigint, attempt string")
-               .select("run", F.timestamp_micros("cutoff_us").alias("cutoff"), "attempt"))
-        row.coalesce(1).write.mode("append").parquet(f"{self.path('runs')}/run={int(run)}")
+    def progress(self, spark: SparkSession) -> tuple[int | None, int | None]:
+        """The last committed run and the latest cutoff in epoch microseconds."""
+        return tuple(self.runs(spark).agg(F.max("run"), F.max(F.unix_micros("cutoff"))).first())
 
-    # --- tables -----------------------------------------------------------
+    def commit(self, spark: SparkSession, run: int, cutoff_us: int | None, attempt: str) -> None:
+        row = spark.createDataFrame([(run, cutoff_us, attempt)], "run long, cutoff_us long, attempt string")
+        (row.select(F.timestamp_micros("cutoff_us").alias("cutoff"), "attempt").coalesce(1)
+         .write.parquet(self.path(f"runs/run={run}")))
+
+    def current_files(self, spark: SparkSession, attempts: DataFrame) -> DataFrame:
+        """The latest version of every track file among ``attempts`` (attempt)."""
+        files = self.table(spark, "files", FILES).join(attempts.select("attempt"), "attempt", "left_semi")
+        latest = files.groupBy("file_path").agg(F.max("landed").alias("landed"))
+        return files.join(latest, ["file_path", "landed"], "left_semi")
+
+    def _lines(self, spark: SparkSession, kind: str, files: DataFrame) -> DataFrame:
+        lines = self.table(spark, "lines", LINES).where(F.col("kind") == kind)
+        return lines.join(files.select(*VERSION), VERSION, "left_semi")
+
+    def points(self, spark: SparkSession, files: DataFrame | None = None) -> DataFrame:
+        """Points of ``files``, by default of all committed ones."""
+        files = self.current_files(spark, self.runs(spark)) if files is None else files
+        return self._lines(spark, "point", files).select(*tracks.POINT_COLUMNS)
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Quarantined lines of all committed files."""
+        return (self._lines(spark, "reject", self.current_files(spark, self.runs(spark)))
+                .select(*tracks.REJECT_COLUMNS))
 
-    def points(self, spark: SparkSession, attempts: list[str]) -> DataFrame:
-        if not attempts:
-            return spark.createDataFrame([], schemas.POINTS).withColumn("part", F.lit(0))
-        try:
-            p = spark.read.parquet(self.path("points"))
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return spark.createDataFrame([], schemas.POINTS).withColumn("part", F.lit(0))
-            raise
-        return p.where(F.col("attempt").isin(attempts)).drop("attempt")
+    def segment_versions(self, spark: SparkSession) -> DataFrame:
+        """Current segments with the attempt that computed them (mode NULL when unlabelled)."""
+        touched = self.table(spark, "files", FILES).join(self.runs(spark).select("run", "attempt"), "attempt")
+        newest = touched.groupBy("user_id", "traj_id").agg(F.max_by("attempt", "run").alias("attempt"))
+        return self.table(spark, "segments", SEGMENTS).join(newest, ["user_id", "traj_id", "attempt"], "left_semi")
 
     def segments(self, spark: SparkSession) -> DataFrame:
-        """Labelled and unlabelled segments as one table (mode NULL when unlabelled)."""
-        lab = spark.read.schema(schemas.SEGMENTS).parquet(self.path("labelled"))
-        unl = (spark.read.schema(schemas.UNLABELLED_SEGMENTS).parquet(self.path("unlabelled"))
-               .withColumn("mode", F.lit(None).cast("string")))
-        return lab.unionByName(unl)
-
-    def rejects(self, spark: SparkSession, attempts: list[str]) -> DataFrame:
-        return (spark.read.parquet(self.path("rejects")).where(F.col("attempt").isin(attempts))
-                .select(*tracks.REJECT_COLUMNS))
+        """Labelled and unlabelled segments of all committed files as one table."""
+        return self.segment_versions(spark).select(*schemas.SEGMENTS.fieldNames())
 
 
 def stage_lines(store: SegmentStore, new_lines: DataFrame, attempt: str) -> None:
-    """Classify new lines once; write their points and rejects under ``attempt``."""
-    c = tracks.classify_track_lines(new_lines).where(F.col("kind").isin("point", "reject"))
-    is_rej = F.col("kind") == "reject"
-    out = c.select(
-        "kind", *tracks.POINT_COLUMNS,
-        F.when(is_rej, F.col("file_path")).alias("file_path"),
-        F.when(is_rej, F.col("line_no")).alias("line_no"),
-        F.when(is_rej, F.col("value")).alias("value"), "reason",
-        trajectory_part(store.partitions).alias("part"),
-        F.lit(attempt).alias("attempt"),
-    ).cache()
-    try:
-        (out.where(F.col("kind") == "point").select(*tracks.POINT_COLUMNS, "part", "attempt")
-         .write.mode("append").partitionBy("part", "attempt").parquet(store.path("points")))
-        (out.where(is_rej).select(*tracks.REJECT_COLUMNS, "attempt")
-         .write.mode("append").partitionBy("attempt").parquet(store.path("rejects")))
-    finally:
-        out.unpersist()
-
-
-def rebuild_segments(spark: SparkSession, store: SegmentStore, label_rows: DataFrame,
-                     attempts: list[str], parts: list[int]) -> None:
-    """Recompute both segment tables for trajectory partitions ``parts``."""
-    if not parts:
-        return
-    pts = store.points(spark, attempts).where(F.col("part").isin(parts))
-    intervals = labels.parse_label_intervals(label_rows)
-    attached = iv.attach_modes(step_kinematics(pts.select(*tracks.POINT_COLUMNS)), intervals)
-    part = trajectory_part(store.partitions).alias("part")
-    lab = seg.labelled_segments(attached).select("*", part)
-    unl = seg.unlabelled_segments(attached).select("*", part)
-    for df, name in ((lab, "labelled"), (unl, "unlabelled")):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(store.path(name)))
-
-
-def affected_parts(store: SegmentStore, spark: SparkSession, attempt: str) -> list[int]:
-    p = spark.read.parquet(store.path("points")).where(F.col("attempt") == attempt)
-    return [r["part"] for r in p.select("part").distinct().collect()]
+    """Write the files, points and quarantined lines of one batch under ``attempt``.
+
+    A missing path is kept as ''; a missing landing time counts as the earliest.
+    """
+    landed = F.coalesce(F.unix_micros("file_modified"), F.lit(0)).alias("landed")
+    lines = new_lines.withColumn("file_path", F.coalesce("file_path", F.lit("")))
+    user, traj = track_ids_from_path(F.col("file_path"))
+    (lines.select("file_path", landed).distinct().select("*", user.alias("user_id"), traj.alias("traj_id"))
+     .write.parquet(store.path(f"files/attempt={attempt}")))
+    (tracks.classify_track_lines(lines).where(F.col("kind").isin("point", "reject"))
+     .select(*tracks.POINT_COLUMNS, "file_path", landed, "line_no",
+             F.when(F.col("kind") == "reject", F.col("value")).alias("value"), "reason", "kind")
+     .write.partitionBy("kind").parquet(store.path(f"lines/attempt={attempt}")))
+
+
+def rebuild_segments(spark: SparkSession, store: SegmentStore, label_rows: DataFrame, attempt: str) -> None:
+    """Compute the segments of all trajectories that have files in ``attempt``."""
+    this = spark.createDataFrame([(attempt,)], "attempt string")
+    changed = (store.table(spark, "files", FILES).where(F.col("attempt") == attempt)
+               .select("user_id", "traj_id").distinct())
+    files = store.current_files(spark, store.runs(spark).select("attempt").unionByName(this))
+    points = store.points(spark, files.join(changed, ["user_id", "traj_id"], "left_semi"))
+    attached = iv.attach_modes(step_kinematics(points), labels.parse_label_intervals(label_rows))
+    seg.segment_table(attached).write.parquet(store.path(f"segments/attempt={attempt}"))
 
 
 def apply_batch(spark: SparkSession, store: SegmentStore, new_lines: DataFrame, label_rows: DataFrame,
                 run: int, cutoff_us: int | None = None) -> bool:
     """Add one batch of landed lines to the store; False if ``run`` already committed."""
-    runs = store.runs(spark).where(F.col("run") == run).count()
-    if runs:
+    if not store.runs(spark).where(F.col("run") == run).isEmpty():
         return False
-    attempts, _, _ = store.committed(spark)
     attempt = "a" + uuid.uuid4().hex
     stage_lines(store, new_lines, attempt)
-    try:
-        parts = affected_parts(store, spark, attempt)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            parts = []
-        else:
-            raise
-    rebuild_segments(spark, store, label_rows, attempts + [attempt], parts)
+    rebuild_segments(spark, store, label_rows, attempt)
     store.commit(spark, run, cutoff_us, attempt)
     return True
 
@@ -174,11 +150,10 @@ def refresh(spark: SparkSession, store: SegmentStore, lines: DataFrame, label_ro
     The cutoff moves to the latest ``file_modified`` processed, and only after
     the run's tables are written. Returns False when nothing new landed.
     """
-    _, last, cutoff = store.committed(spark)
+    last, cutoff = store.progress(spark)
     landed = F.unix_micros("file_modified")
     new = lines if cutoff is None else lines.where(landed > F.lit(cutoff))
     top = new.agg(F.max(landed)).first()[0]
     if top is None:
         return False
-    new = new.where(landed <= F.lit(top))
-    return apply_batch(spark, store, new, label_rows, (last or 0) + 1, top)
+    return apply_batch(spark, store, new.where(landed <= F.lit(top)), label_rows, (last or 0) + 1, top)

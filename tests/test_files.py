@@ -2,9 +2,10 @@
 
 import os
 
+from wayfare.plans import preprocess
 from wayfare.sources import files, labels, tracks
 
-HEADER = "Geolife trajectory\nWGS 84\nAltitude is in Feet\nReserved 3\n0,2,255,My Track,0,0,2,8421376\n0\n"
+HEADER = "Track log\nWGS 84\nAltitude is in Feet\nReserved 3\n0,2,255,My Track,0,0,2,8421376\n0\n"
 
 
 def test_scan_tree(spark, tmp_path):
@@ -31,3 +32,19 @@ def test_scan_tree(spark, tmp_path):
     lab = files.scan_label_rows(spark, str(root))
     iv = labels.parse_label_intervals(lab).collect()
     assert [(r["user_id"], r["mode"]) for r in iv] == [("007", "car")]
+
+
+def test_command_line_over_raw_files(spark, tmp_path, capsys):
+    user = tmp_path / "gps + logs" / "Data" / "007"
+    (user / "Trajectory").mkdir(parents=True)
+    fixes = [f"39.90{i},116.3,0,492,39745.1,2008-10-24,02:5{i}:00" for i in range(6)]
+    (user / "Trajectory" / "20081024025000.plt").write_text(HEADER + "\n".join([*fixes, "39.9;116.3"]) + "\n")
+    (user / "labels.txt").write_text(
+        "Start Time\tEnd Time\tTransportation Mode\n2008/10/24 02:50:00\t2008/10/24 02:53:00\ttaxi\n")
+    out = tmp_path / "out"
+    assert preprocess.main([str(tmp_path / "gps + logs"), str(out)]) == 0
+    labelled = spark.read.parquet(str(out / "labelled_segments")).collect()
+    assert [(r["user_id"], r["traj_id"], r["mode"], r["duration_seconds"]) for r in labelled] == [
+        ("007", "20081024025000", "car", 120)]
+    assert spark.read.parquet(str(out / "unlabelled_segments")).first()["duration_seconds"] == 120
+    assert "track_line_rejects: 1 rows" in capsys.readouterr().out

@@ -12,10 +12,16 @@ Stages and what they cost:
 
 Written tables cut the lineage, so a lost executor re-runs only the stage it
 belonged to. Output folders are replaced on every run.
+
+Run as ``python -m wayfare.plans.preprocess <folder> <output>``, where the folder
+holds ``Data/<user>/Trajectory/<traj>.plt`` and ``Data/<user>/labels.txt``.
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import step_kinematics
-from wayfare.sources import labels, tracks
+from wayfare.sources import files, labels, tracks
 from wayfare.sources.sinks import read_segments, write_segments
 
 
@@ -101,3 +107,19 @@ def segment_table_of(spark: SparkSession, outputs: SegmentOutputs) -> DataFrame:
     lab = read_segments(spark, outputs.labelled)
     unl = read_segments(spark, outputs.unlabelled, labelled=False).withColumn("mode", F.lit(None).cast("string"))
     return lab.unionByName(unl)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="folder tree of raw track and label files")
+    parser.add_argument("output", help="folder for the segment tables and rejected lines")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("wayfare-preprocessing").getOrCreate()
+    out = run(spark, files.scan_track_lines(spark, args.folder), files.scan_label_rows(spark, args.folder), args.output)
+    for path in (out.labelled, out.unlabelled, out.track_rejects, out.label_rejects):
+        print(f"{path}: {spark.read.parquet(path).count()} rows")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

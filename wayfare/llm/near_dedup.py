@@ -38,6 +38,8 @@ ROWS = 4
 COMMON = 0.01
 #: Documents in one part of the corpus when common shingles are sought.
 PART_ROWS = 5000
+#: Most document ids (about 25 MB) sent to every task to pick out texts; beyond it the texts are shuffled.
+SENT_IDS = 1_000_000
 #: Bits of a shingle's hash that tell the shingles of one text apart.
 KEY_BITS = 44
 
@@ -230,7 +232,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket"))
     members = stored(members.join(shared, "bucket", "left_semi"), "buckets")
-    involved = stored(texts.join(members.select("node").distinct(), "node", "left_semi"), "bucket-texts")
+    chosen = stored(members.select("node").distinct(), "bucket-nodes")
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
+    involved = stored(texts.join(chosen, "node", "left_semi"), "bucket-texts")
     labels = linked_texts(members, involved, rarity, similarity)
     of_copy = firsts.join(labels, "node", "left").select("copy", F.coalesce("component", "node").alias("class_of_copy"))
     joined = copies.join(of_copy, "copy", "left").select("doc_id", F.coalesce("class_of_copy", "doc_id").alias("class_id"))

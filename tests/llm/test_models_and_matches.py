@@ -120,6 +120,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {k: root(k) for k in texts}
 
 
+def test_links_between_documents_unlike_their_leaders(spark):
+    """One bucket, led by two documents unlike all others, holds a pair and a chain."""
+    pair, chain = prose(3, 200), prose(4, 200).split()
+    swap = lambda at: " ".join(chain[:at] + prose(f"swap{at}", 12).split() + chain[at + 12:])
+    texts = {1: prose(1, 200), 2: pair, 3: edited(pair, 0.03, 3), 4: swap(20), 5: " ".join(chain), 6: swap(120), 9: prose(9, 200)}
+    assert jaccard(texts[4], texts[6]) < 0.8 <= min(jaccard(texts[4], texts[5]), jaccard(texts[5], texts[6]))
+    members = spark.createDataFrame([(0, k) for k in texts], "bucket long, node long")
+    rarity = spark.sparkContext.broadcast(near_dedup.Rarity(np.zeros(0, np.uint64), np.zeros(0), len(texts)))
+    got = near_dedup.linked_texts(members, frame(spark, list(texts.items())).select(F.col("doc_id").alias("node"), "text"),
+                                  rarity, 0.8).collect()
+    assert {r["node"]: r["component"] for r in got} == {2: 2, 3: 2, 4: 4, 5: 4, 6: 4}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_dedup.near_duplicates(frame(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows())

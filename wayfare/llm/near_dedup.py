@@ -12,9 +12,10 @@ Within a bucket documents are compared with a few leaders, not all with all,
 and linked to those they are like. The first leader is the document that
 meets most others over all bands, as an original does among its edited copies.
 What is left unlinked gets new leaders for as long as these link anything in
-the bucket. The work thus grows with the number of documents in buckets, not
-with its square. Two documents that are alike, yet both unlike every leader in
-each of their common buckets, are only found where others connect them.
+the bucket. This joins most families at little cost, but misses documents that
+are alike and yet unlike every leader. All documents of buckets that still hold
+several components therefore go through an exact similarity join on their
+rarest shingles, which finds every pair of them that is alike.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.words import mix, shingles, slices, word_hashes
@@ -183,8 +184,72 @@ def _leaders(rest: DataFrame) -> DataFrame:
             .select("bucket", F.col("l.node").alias("leader"), F.col("l.component").alias("led_from")))
 
 
+def _shingle_step(rarity):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                shingle, uses, bounds = weighted_sets(part.column("text"))
+                weight = uses * rarity.value(shingle)
+                row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+                whole = np.bincount(row, weight, part.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node").take(pa.array(row)), part.column("component").take(pa.array(row)),
+                     pa.array(shingle.astype(np.int64)), pa.array(weight), pa.array(whole[row])],
+                    ["node", "component", "shingle", "weight", "whole"])
+    return weigh
+
+
+def possible_pairs(texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """Pairs (node, leader) of different components that hold every pair of at least ``similarity``.
+
+    ``texts`` has node, component and text. Only shingles that several
+    components hold can be common to such a pair. With these in one order for
+    all texts, rarest first, a pair has at most the weight in common that is
+    left in either text from their first common shingle on. To be alike, both
+    need a share of t / (1 + t) of their joint weight left there, so one of
+    the two has at least 2t / (1 + t) of its own weight left.
+    """
+    held = stored(texts.mapInArrow(_shingle_step(rarity),
+                                   "node long, component long, shingle long, weight double, whole double"), "shingles")
+    shared = (held.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("component").alias("low"),
+                                          F.max("component").alias("high"))
+              .where("low < high").select("shingle", "docs"))
+    onward = Window.partitionBy("node").orderBy(F.desc("docs"), F.desc("shingle")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # The sums of a text's weights may differ in their last digits.
+    ranked = (held.join(shared, "shingle").withColumn("left", F.sum("weight").over(onward) + 1e-6)
+              .where(F.col("left") >= similarity * F.col("whole")).select("node", "component", "shingle", "left", "whole"))
+    ranked = stored(ranked, "rare-shingles")
+    a, b = ranked.where(F.col("left") >= 2 * similarity / (1 + similarity) * F.col("whole")).alias("a"), ranked.alias("b")
+    enough = F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.whole") + F.col("b.whole"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough)
+            .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("leader")).distinct())
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """Those of the pairs (node, leader) that are alike, as links (node, component)."""
+    leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
+    compared = (stored(pairs, "pairs").join(texts, "node").join(leader_texts, "leader")
+                .select("node", "leader", "text", "leader_text")
+                .mapInArrow(_compare_step(rarity, similarity), "node long, leader long, alike boolean"))
+    return compared.where("alike").select("node", F.col("leader").alias("component"))
+
+
 def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """Return (node, component) of all nodes that are like another in one of their buckets."""
+    links, labels = _led_links(members, texts, rarity, similarity)
+    placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
+    open_nodes = stored(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "open-nodes")
+    if open_nodes.isEmpty():
+        return labels
+    pairs = possible_pairs(texts.join(open_nodes, "node").select("node", "component", "text"), rarity, similarity)
+    return connected_components(links.unionByName(_alike(pairs, texts, rarity, similarity)), "node", "component")
+
+
+def _led_links(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Links between documents and the leaders of their buckets, and the components that these make."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("meets"))
     rest = stored(members.join(meets, "node").withColumn("component", F.col("node")), "rest")
@@ -192,15 +257,10 @@ def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float
     while True:
         leaders = stored(_leaders(rest), "leaders")
         if leaders.isEmpty():
-            return labels
+            return links, labels
         pairs = rest.join(leaders, "bucket").where("component <> led_from").select(
             F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
-        leader_texts = texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-        compared = (stored(pairs, "pairs").join(texts, "node").join(leader_texts, "leader")
-                    .select("node", "leader", "text", "leader_text")
-                    .mapInArrow(_compare_step(rarity, similarity), "node long, leader long, alike boolean"))
-        found = compared.where("alike").select("node", F.col("leader").alias("component"))
-        links = stored(links.unionByName(found), "alike")
+        links = stored(links.unionByName(_alike(pairs, texts, rarity, similarity)), "alike")
         labels = stored(connected_components(links, "node", "component"), "components")
         rest = stored(rest.drop("component").join(labels, "node", "left")
                       .withColumn("component", F.coalesce("component", "node")), "rest")

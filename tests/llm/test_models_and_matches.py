@@ -133,6 +133,16 @@ def test_links_between_documents_unlike_their_leaders(spark):
     assert {r["node"]: r["component"] for r in got} == {2: 2, 3: 2, 4: 4, 5: 4, 6: 4}
 
 
+def test_common_shingles_of_small_parts(spark):
+    """Parts of a few texts each name all their shingles, yet only the common ones are candidates."""
+    shared = prose("shared", 5)
+    rows = [(k, prose(k, 30) + (" " + shared if k % 50 == 0 else "")) for k in range(600)]
+    docs = frame(spark, rows).repartition(60)
+    assert near_dedup.common_candidates(docs, 600).count() == 1
+    found = near_dedup.common_shingles(docs, 600)
+    assert len(found.keys) == 1 and found.weights[0] == pytest.approx(1 + np.log(50) / np.log(100) / 4)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     got = near_dedup.near_duplicates(frame(spark, odd_rows())).collect()
     assert len(got) == len(odd_rows())

@@ -99,15 +99,20 @@ def bands(shingle: np.ndarray, weight: np.ndarray, bounds: np.ndarray) -> np.nda
 
 def _frequent(found: list[np.ndarray], rows: int) -> pa.RecordBatch:
     keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys[counts >= COMMON * rows].astype(np.int64))], ["shingle"])
+    often = counts >= COMMON / 2 * rows
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[often].astype(np.int64)), pa.array(counts[often]), pa.array(np.full(often.sum(), rows))],
+        ["shingle", "docs", "rows"])
 
 
-def common_shingles(docs: DataFrame, total: int) -> Rarity:
-    """Count the documents of all shingles that at least ``COMMON`` of the ``total`` documents hold.
+def common_candidates(texts: DataFrame, total: int) -> DataFrame:
+    """Shingles that may be held by at least ``COMMON`` of the ``total`` texts.
 
-    Such a shingle reaches that share in at least one part of the corpus, so a
-    first pass lists candidates per part and a second counts them everywhere.
-    Their number is bounded by the shingles of a document over ``COMMON``.
+    Every part of the corpus counts the shingles that half this share of its
+    texts hold. In parts that do not name a shingle, fewer hold it; what they
+    can add at most decides whether it stays. One that stays is thus held by
+    half the share of all texts at least, so their number is bounded by the
+    shingles of a text over half of ``COMMON``, however small the parts are.
     """
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, found = 0, [np.zeros(0, np.uint64)]
@@ -120,8 +125,18 @@ def common_shingles(docs: DataFrame, total: int) -> Rarity:
                     rows, found = 0, found[:1]
         yield _frequent(found, rows)
 
+    named = texts.select("text").mapInArrow(local, "shingle long, docs long, rows long")
+    return (named.groupBy("shingle").agg(F.sum("docs").alias("docs"), F.sum("rows").alias("rows"))
+            .where(F.col("docs") + COMMON / 2 * (total - F.col("rows")) >= COMMON * total - 1e-6).select("shingle"))
+
+
+def common_shingles(docs: DataFrame, total: int) -> Rarity:
+    """Count the documents of all shingles that at least ``COMMON`` of the ``total`` documents hold.
+
+    A first pass finds candidates, a second counts them everywhere.
+    """
     texts = docs.select("text")
-    rows = texts.mapInArrow(local, "shingle long").distinct().toArrow()
+    rows = common_candidates(texts, total).toArrow()
     wanted = docs.sparkSession.sparkContext.broadcast(np.sort(rows.column(0).to_numpy().astype(np.uint64)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,9 +21,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every class of near duplicates."""
-    classes = near_dedup.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of every class of near duplicates: the one with the smallest id, if any has one.
+
+    Rows are told apart by a key of their own, so rows without an id or with
+    the same id are judged by their texts like all others. A row without a
+    text is a class of its own.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("row_key"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = keyed.select("row_key", "doc_id").join(classes, "row_key").groupBy("class_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

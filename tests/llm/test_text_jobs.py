@@ -156,7 +156,9 @@ def test_licence_places_and_notices(docs):
         words = words_of(text or "")
         places = [(k, label) for phrase, label in license_scan.PHRASES for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
-        shares = {(label, len(t & set(words_of(line))) / len(t)) for line in (text or "").split("\n") for label, t in templates}
+        blocks = [set(words_of(line)) for line in (text or "").split("\n")]
+        shares = {(label, len(t & block) / len(t)) for block in blocks for label, t in templates
+                  if t & set(license_scan.NAMES) <= block}
         labels = {label for _, label in places} | {label for label, share in shares if share >= 0.8}
         best = max((share for _, share in shares if share >= 0.8), default=0.0)
         seen |= labels
@@ -170,6 +172,15 @@ def test_licence_places_and_notices(docs):
     assert {"cc-by", "cc-by-nc", "gpl", "mit", "reserved"} <= seen
 
 
+def test_notices_get_no_other_licence(spark):
+    own = {"Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+           "Licensed under CC BY 4.0": "cc-by", "Released under the Apache License": "", "Released under the MIT License": "mit",
+           **{text: {"gpl": "gpl", "cc-by-nc": "cc-by,cc-by-nc", "cc-by-sa": "cc-by,cc-by-sa"}.get(label, label)
+              for label, text in license_scan.TEMPLATES}}
+    got = by_id(license_scan.scan_licenses(frame(spark, list(enumerate(own)))))
+    assert {text: got[k]["labels"] for k, text in enumerate(own)} == own
+
+
 def test_quality_counts(docs):
     got = by_id(quality_rules.judge_quality(docs))
     failed = 0

@@ -1,7 +1,9 @@
 """Licence notices in texts: known phrases, and an exact similarity join with notice templates.
 
 A text block is a line, taken as a set of words. It matches a template when it
-contains at least ``CONTAINMENT`` of the template's different words. Words are
+contains at least ``CONTAINMENT`` of the template's different words, among them
+those that name the licence: short notices of different licences differ in
+these words only. Words are
 ordered by how many blocks hold them, rarest first. A matching block must then
 hold one of the template's first few words (prefix filter), enough words in
 all (length filter), and enough words after the first shared one (position
@@ -42,6 +44,9 @@ TEMPLATES = (
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
+#: Words that tell licences apart. A notice must hold those that its template has.
+NAMES = ("apache", "gnu", "mit", "mozilla", "nc", "sa")
+
 
 def template_words(text: str) -> list[str]:
     """The different words of a template, as texts are cut into words."""
@@ -87,15 +92,18 @@ def matching_blocks(blocks: DataFrame, templates: Sequence[tuple[str, str]], lea
     prefixes = []
     for (label, _), ws in zip(templates, words):
         ranks, need = sorted(rank[w] for w in ws), math.ceil(least * len(ws) - 1e-9)
-        prefixes += [(r, at, label, ranks, need) for at, r in enumerate(ranks[:len(ranks) - need + 1])]
-    prefixes = spark.createDataFrame(prefixes, "rank int, place int, label string, ranks array<int>, need int")
+        names = [rank[w] for w in ws if w in NAMES]
+        prefixes += [(r, at, label, ranks, need, names) for at, r in enumerate(ranks[:len(ranks) - need + 1])]
+    prefixes = spark.createDataFrame(
+        prefixes, "rank int, place int, label string, ranks array<int>, need int, names array<int>")
     ranked = blocks.select("row", F.array_sort(
         F.transform("words", lambda w: (F.array_position(_strings(order), w) - 1).cast("int"))).alias("held"))
     seeds = ranked.select("row", "held", F.posexplode("held").alias("at", "rank"))
     after = F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place"))
     candidates = seeds.join(prefixes, "rank").where((F.size("held") >= F.col("need")) & (after >= F.col("need")))
     shared = F.size(F.array_intersect("held", "ranks"))
-    return (candidates.where(shared >= F.col("need"))
+    named = F.size(F.array_except("names", "held")) == 0
+    return (candidates.where((shared >= F.col("need")) & named)
             .select("row", "label", (shared / F.size("ranks")).alias("share")).distinct())
 
 

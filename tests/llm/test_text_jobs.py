@@ -157,6 +157,8 @@ def test_licence_places_and_notices(docs):
         places = [(k, label) for phrase, label in license_scan.PHRASES for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
         blocks = [set(words_of(line)) for line in (text or "").split("\n")]
+        if len(blocks) > 1:
+            blocks += [set(words[k:k + 44]) for k in range(0, max(1, len(words) - 22), 22)]
         shares = {(label, len(t & block) / len(t)) for block in blocks for label, t in templates
                   if t & set(license_scan.NAMES) <= block}
         labels = {label for _, label in places} | {label for label, share in shares if share >= 0.8}
@@ -172,6 +174,18 @@ def test_licence_places_and_notices(docs):
     assert {"cc-by", "cc-by-nc", "gpl", "mit", "reserved"} <= seen
 
 
+def test_wrapped_notices(spark):
+    """The usual line breaks of licence files, after other text of any length."""
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n"
+               "# modification, are permitted provided that the following conditions are met:"}
+    rows = [(f"{prose(k, k)}\n{text}\n{prose(k + 1, 70)}", label) for k in range(1, 50, 4) for label, text in notices.items()]
+    got = by_id(license_scan.scan_licenses(frame(spark, [(k, text) for k, (text, _) in enumerate(rows)])))
+    assert [got[k]["labels"] for k in range(len(rows))] == [label for _, label in rows]
+
+
 def test_notices_get_no_other_licence(spark):
     own = {"Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
            "Licensed under CC BY 4.0": "cc-by", "Released under the Apache License": "", "Released under the MIT License": "mit",

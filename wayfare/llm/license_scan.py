@@ -1,9 +1,10 @@
 """Licence notices in texts: known phrases, and an exact similarity join with notice templates.
 
-A text block is a line, taken as a set of words. It matches a template when it
-contains at least ``CONTAINMENT`` of the template's different words, among them
-those that name the licence: short notices of different licences differ in
-these words only. Words are
+A text block is a line, or a window of words that crosses line breaks, taken as
+a set of words. Windows overlap, so that a wrapped notice lies whole in one of
+them. A block matches a template when it contains at least ``CONTAINMENT`` of
+the template's different words, among them those that name the licence: short
+notices of different licences differ in these words only. Words are
 ordered by how many blocks hold them, rarest first. A matching block must then
 hold one of the template's first few words (prefix filter), enough words in
 all (length filter), and enough words after the first shared one (position
@@ -23,6 +24,7 @@ from wayfare.session import stored
 
 CONTAINMENT = 0.8
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
 
 PHRASES = (
     ("cc by", "cc-by"),
@@ -50,7 +52,7 @@ NAMES = ("apache", "gnu", "mit", "mozilla", "nc", "sa")
 
 def template_words(text: str) -> list[str]:
     """The different words of a template, as texts are cut into words."""
-    return sorted(set(re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.translate(str.maketrans(UPPER, UPPER.lower())))))
+    return sorted(set(WORD.findall(text.translate(str.maketrans(UPPER, UPPER.lower())))))
 
 
 def _spaces(text: Column) -> Column:
@@ -107,6 +109,12 @@ def matching_blocks(blocks: DataFrame, templates: Sequence[tuple[str, str]], lea
             .select("row", "label", (shared / F.size("ranks")).alias("share")).distinct())
 
 
+def _windows(words: Column, n_words: Column, step: int) -> Column:
+    """Runs of ``2 * step`` words, one from every ``step``-th word on: any ``step`` words in a row lie in one of them."""
+    starts = F.sequence(F.lit(1), F.greatest(n_words - step, F.lit(1)).cast("int"), F.lit(step))
+    return F.transform(starts, lambda at: F.slice(words, at, 2 * step))
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                   phrases: Sequence[tuple[str, str]] = PHRASES, least: float = CONTAINMENT) -> DataFrame:
     """Return licence findings for every row of ``docs``.
@@ -126,10 +134,24 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
         r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ").alias("lined"))
     flat = lined.withColumn("flat", F.concat(F.lit(" "), F.btrim(F.regexp_replace("lined", r" ?\n[ \n]*", " ")), F.lit(" ")))
     counted = flat.withColumn("n_words", F.when(F.length("flat") > 2, _spaces(F.col("flat")) - 1).otherwise(0).cast("long"))
-    known = F.transform(F.split("lined", "\n"), lambda line: F.array_intersect(F.split(line, " "), _strings(vocabulary)))
+    # Only a text that holds enough of a template's words in all can have a block that does.
+    counted = counted.withColumn("words", F.split(F.btrim("flat"), " "))
+    counted = counted.withColumn("held", F.array_intersect("words", _strings(vocabulary)))
+    likely = F.lit(False)
+    for _, text in templates:
+        words = template_words(text)
+        names = [w for w in words if w in NAMES]
+        enough = F.size(F.array_intersect("held", _strings(words))) >= math.ceil(least * len(words) - 1e-9)
+        likely = likely | (enough & (F.size(F.array_except(_strings(names), "held")) == 0))
+    longest = max(len(WORD.findall(text.lower())) for _, text in templates)
+    windows = F.when(F.contains("lined", F.lit("\n")),
+                     _windows(F.col("words"), F.col("n_words"), longest)).otherwise(F.array())
+    lines = F.transform(F.split("lined", "\n"), lambda line: F.split(line, " "))
+    known = F.transform(F.concat(lines, windows), lambda words: F.array_intersect(words, _strings(vocabulary)))
     found = stored(counted.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
-        F.filter(known, lambda words: F.size(words) >= shortest).alias("blocks"), *[
+        F.when(likely, F.filter(known, lambda words: F.size(words) >= shortest))
+        .otherwise(F.array().cast("array<array<string>>")).alias("blocks"), *[
             c.alias(name) for name, c in _phrase_columns(phrases).items()]), "licence-words")
     blocks = found.select("row", F.explode("blocks").alias("words"))
     matched = (matching_blocks(blocks, templates, least).groupBy("row")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, quality, quality_rules,
-                         sharding, token_store, toxicity)
+from wayfare.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, periodic_runs, quality,
+                         quality_rules, sharding, token_store, toxicity)
 
 SHARDS = 24
 TOXIC_FROM = 0.3
@@ -83,3 +83,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that give away test items, with the share of the item they hold."""
     return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def collapsed_repetition(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with most repetitions, and hashes of all runs and of the text that is left."""
+    run = lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"),
+                             (-r["period"]).alias("period"), r["length"].alias("length"))
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    most = F.array_max(F.transform("runs", run))
+    return periodic_runs.collapse_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).cast("long").alias("start"), F.col("most.length").cast("long").alias("length"),
+        (-F.col("most.period")).cast("long").alias("period"),
+        F.expr("1000L * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(F.encode(F.array_join(F.transform("runs", line), ""), "UTF-8"), 256).alias("runs_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("collapsed_sha256"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, periodic_runs, quality,
-                         quality_rules, sharding, token_store, toxicity)
+                         quality_rules, sharding, token_alignment, token_store, toxicity)
 
 SHARDS = 24
 TOXIC_FROM = 0.3
@@ -98,3 +98,10 @@ def collapsed_repetition(docs: DataFrame) -> DataFrame:
         F.expr("1000L * most.length div -most.period").alias("exponent_milli"),
         F.sha2(F.encode(F.array_join(F.transform("runs", line), ""), "UTF-8"), 256).alias("runs_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("collapsed_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.encode("groups", "UTF-8"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

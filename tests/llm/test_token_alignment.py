@@ -88,8 +88,9 @@ def test_more_passes_give_the_same(spark):
 
 def test_a_task_that_forgets_words_counts_the_same(monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.json")) as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
-        models = SimpleNamespace(value=(a.read(), b.read()))
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        models = SimpleNamespace(value=(
+            "test", token_alignment.ranked_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), f.read()))
     batches = [pa.RecordBatch.from_pydict({"text": [prose(k % 5, 30) + noisy(k)]}) for k in range(20)]
 
     def totals():

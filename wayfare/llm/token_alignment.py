@@ -13,10 +13,11 @@ align and score. Nothing is shuffled but the counts of id pairs.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,14 @@ SECOND_TOKENIZER = "piece_bpe_32k.model"
 #: Most id pairs, with their counts, that a pass over the texts sends to the tasks. More pairs take more passes.
 PAIRS_A_PASS = 4_000_000
 #: Words and their characters that a task remembers before it starts afresh.
-KNOWN_WORDS, KNOWN_CHARS = 250_000, 32_000_000
+KNOWN_WORDS, KNOWN_CHARS = 400_000, 32_000_000
+#: Bytes of text that a task works on at once.
+SLICE = 6 << 20
 
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+WIDER_SPACE = re.compile(r" \s|\s ")
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -47,37 +53,79 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[str], list[tuple[int, int]]]:
-    """Groups, written as ``a1,a2|b1``, and linked id pairs of two token lists with the bytes at which their tokens end."""
-    a_index = {end: k for k, end in enumerate(a_ends, 1)}
-    b_index = {end: k for k, end in enumerate(b_ends, 1)}
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        to_i, to_j = a_index[end], b_index[end]
-        groups.append(f"{','.join(map(str, a[i:to_i]))}|{','.join(map(str, b[j:to_j]))}")
-        while i < to_i:
-            links.append((a[i], b[j]))
-            a_first, b_first = a_ends[i] <= b_ends[j], b_ends[j] <= a_ends[i]
-            i, j = i + a_first, j + b_first
-    return groups, links
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte where a token of both lists ends, in order, how many tokens of either list end up to there."""
+    a_index = {end: k for k, end in enumerate(a_ends.tolist(), 1)}
+    b_index = {end: k for k, end in enumerate(b_ends.tolist(), 1)}
+    common = sorted(a_index.keys() & b_index.keys())
+    return np.array([a_index[e] for e in common], np.int64), np.array([b_index[e] for e in common], np.int64)
 
 
-class Aligner:
-    """Both tokenizers and the words aligned so far: counts, groups and links by word number."""
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of every two tokens whose bytes overlap, and where the overlap ends.
+
+    From one end of any token to the next, exactly one token of either list holds the bytes.
+    """
+    ends = np.union1d(a_ends, b_ends)
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), ends
+
+
+class Models:
+    """Both tokenizers, and the bytes and the text of every id."""
 
-    def __init__(self, first: str, second: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, first: dict[bytes, int], second: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.first, self.second = Tokenizer.from_str(first), SentencePieceProcessor(model_proto=second)
-        self.first.encode_special_tokens = True
-        alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode()
-                        for t, i in self.first.get_vocab().items()}
+        from tiktoken import Encoding
+        self.first = Encoding("first", pat_str=SPLIT, mergeable_ranks=first, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=second)
+        self.a_bytes = [b""] * (max(first.values()) + 1)
+        for token, i in first.items():
+            self.a_bytes[i] = token
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
         self.cut_words = not any("▁" in p.lstrip("▁") for p in pieces)
+        #: Every id as text, with the mark that follows it inside a group, at its end, and at the end of a word.
+        self.a_text, self.b_text = (np.array([[f"{i}{mark}" for mark in marks] for i in range(len(table))], object)
+                                    for table, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;\n")))
+
+
+_loaded: dict[str, Models] = {}
+
+
+def load(key: str, first: dict[bytes, int], second: bytes) -> Models:
+    """The tokenizers of a job, set up once in each Python worker."""
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = Models(first, second)
+    return _loaded[key]
+
+
+def ranked_vocabulary(path: str) -> dict[bytes, int]:
+    """Ids by token bytes of a byte-level BPE file of the tokenizers library, without its special tokens.
+
+    The ids must follow the order of merges, as they do where such a file was
+    trained; merging the lowest id first then gives the file's own tokens.
+    """
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)
+    vocabulary, special = model["model"]["vocab"], {t["content"] for t in model["added_tokens"]}
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path}: ids do not follow the order of merges")
+    alphabet = byte_alphabet()
+    return {bytes(alphabet[c] for c in t): i for t, i in vocabulary.items() if t not in special}
+
+
+class Aligner:
+    """The words aligned so far: counts, groups and links by word number.
+
+    A task forgets them when there are many, which bounds its memory.
+    """
+
+    def __init__(self, models: Models, with_groups: bool = True):
+        self.models, self.with_groups = models, with_groups
         self.forget()
 
     def forget(self) -> None:
@@ -95,43 +143,69 @@ class Aligner:
         """The parts of a text that are encoded by themselves, each without the space before it."""
         if not text:
             return []
-        if not self.cut_words:
+        if not self.models.cut_words:
             return [text]
+        if text[0] != " " and text[-1] != " " and not WIDER_SPACE.search(text):
+            return text.split(" ")
         parts = SINGLE_SPACE.split(" " + text)
         parts[0] = parts[0][1:]
         return parts
 
+    def _align(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, list[str]]]:
+        """Counts, links and groups of words, encoded in a row; a word that a tokenizer changes has none."""
+        text = " ".join(words)
+        m = self.models
+        a, b = m.first.encode_ordinary(" " + text), m.second.encode(text)
+        if not (" " + text).encode() == b"".join([m.a_bytes[i] for i in a]) == b"".join([m.b_bytes[i] for i in b]):
+            if len(words) == 1:
+                yield np.array([[0, 0, 0, 0, 1]]), self.links[:0], [""]
+            else:
+                yield from self._align(words[:len(words) // 2])
+                yield from self._align(words[len(words) // 2:])
+            return
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        a_ends, b_ends = np.cumsum(m.a_sizes[a]), np.cumsum(m.b_sizes[b])
+        word_ends = np.cumsum([1 + len(w.encode()) for w in words])
+        i, j = shared_ends(a_ends, b_ends)
+        x, y, ends = overlaps(a_ends, b_ends)
+        per_word = [np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (a_ends, b_ends, a_ends[i - 1], ends)]
+        groups = []
+        if self.with_groups:
+            a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+            a_last[i - 1] = b_last[j - 1] = 1
+            b_last[np.searchsorted(b_ends, word_ends)] = 2
+            marked = np.empty(len(a) + len(b), object)
+            marked[np.arange(len(a)) + np.repeat(np.append(0, j[:-1]), np.diff(i, prepend=0))] = m.a_text[a, a_last]
+            marked[np.arange(len(b)) + np.repeat(i, np.diff(j, prepend=0))] = m.b_text[b, b_last]
+            groups = "".join(marked.tolist()).split("\n")[:-1]
+        yield np.stack([*per_word, np.zeros(len(words), np.int64)], 1), np.stack([a[x], b[y]], 1), groups
+
     def learn(self, words: list[str]) -> np.ndarray:
-        """Encode and align new words; returns their links."""
-        if not words:
-            return self.links[:0]
-        first = [e.ids for at in range(0, len(words), 20_000) for e in self.first.encode_batch_fast(
-            [" " + w for w in words[at:at + 20_000]], add_special_tokens=False)]
-        second = self.second.encode(words, num_threads=1)
-        counts, links = [], []
-        for word, a, b in zip(words, first, second):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            plain = b" " + word.encode()
-            groups, linked = [], []
-            if plain == b"".join(a_parts) == b"".join(b_parts):
-                groups, linked = align(a, list(accumulate(map(len, a_parts))), b, list(accumulate(map(len, b_parts))))
-            counts.append((len(a), len(b), len(groups), len(linked), not groups))
-            links += linked
-            self.known[word] = len(self.groups)
-            self.groups.append(";".join(groups))
+        """Encode and align new words; returns their links.
+
+        Words are encoded many in a row, but for those that begin or end in white space, which could run together.
+        """
+        alone = [w for w in words if w[0].isspace() or w[-1].isspace() or not self.models.cut_words]
+        plain = list(set(words).difference(alone))
+        blocks = [plain[k:k + 4000] for k in range(0, len(plain), 4000)] + [[w] for w in alone]
+        found = [part for block in blocks for part in self._align(block)]
+        for word in (w for block in blocks for w in block):
+            self.known[word] = len(self.known)
             self.chars += len(word)
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
-        new = np.array(links, np.int64).reshape(-1, 2)
+        new = np.concatenate([self.links[:0], *(links for _, links, _ in found)])
+        self.counts = np.concatenate([self.counts, *(counts for counts, _, _ in found)])
         self.links = np.concatenate([self.links, new])
+        self.groups += [g for _, _, groups in found for g in groups]
         return new
 
     def read(self, texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
         """Word numbers of every text, none for a text whose bytes a tokenizer changes; also the links of new words."""
         split = [self.words(t) for t in texts]
-        new = self.learn(list({w for words in split for w in words} - self.known.keys()))
+        new = self.learn(list(set().union(*split).difference(self.known)))
         numbers = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
-        changed = self.counts[:, 4] > 0
-        return [n[:0] if changed[n].any() else n for n in numbers], new
+        if self.counts[:, 4].any():
+            numbers = [n[:0] if self.counts[n, 4].any() else n for n in numbers]
+        return numbers, new
 
 
 def sum_pairs(pairs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +218,7 @@ def sum_pairs(pairs: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _count_step(models):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, uses = Aligner(*models.value), np.zeros(0, np.int64)
+        aligner, uses = Aligner(load(*models.value), with_groups=False), np.zeros(0, np.int64)
 
         def flush():
             codes, total = sum_pairs(aligner.links, np.repeat(uses, aligner.counts[:, 3]))
@@ -153,27 +227,27 @@ def _count_step(models):
                 [pa.array(codes[seen] >> 32), pa.array(codes[seen] & 0xFFFFFFFF), pa.array(total[seen])], ["a", "b", "uses"])
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 if aligner.full():
                     yield flush()
                     aligner.forget()
                     uses = uses[:0]
                 numbers, _ = aligner.read(part.column("text").to_pylist())
-                found = np.bincount(np.concatenate([uses[:0], *numbers]), minlength=len(aligner.groups))
+                found = np.bincount(np.concatenate([uses[:0], *numbers]), minlength=len(aligner.known))
                 found[:len(uses)] += uses
                 uses = found
         yield flush()
     return count
 
 
-def _score_step(models, table, last: bool):
+def _score_step(models, pairs, last: bool):
     """Add the counts of one table of pairs to every text's sums; the last pass returns the alignment too."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*models.value)
-        codes, uses, best = table.value
+        aligner = Aligner(load(*models.value), with_groups=last)
+        codes, uses, best = pairs.value
         sums = np.zeros((0, 2), np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 if aligner.full():
                     aligner.forget()
                     sums = sums[:0]
@@ -186,7 +260,8 @@ def _score_step(models, table, last: bool):
                 np.cumsum(np.stack([hit & (count == best[np.minimum(new[:, 1], len(best) - 1)]), count], 1), 0, out=before[1:])
                 ends = np.cumsum(aligner.counts[len(sums):, 3])
                 sums = np.concatenate([sums, before[ends] - before[np.append(0, ends)[:-1]]])
-                total = np.array([np.append(aligner.counts[n, :4].sum(0), sums[n].sum(0)) for n in numbers]).reshape(-1, 6)
+                table = np.hstack([aligner.counts[:, :4], sums])
+                total = np.array([table[n].sum(0) for n in numbers]).reshape(-1, 6)
                 scored = [pa.array(total[:, 4] + part.column("n_best").to_numpy()),
                           pa.array(total[:, 5] + part.column("count_sum").to_numpy())]
                 if last:
@@ -217,10 +292,9 @@ def align_tokens(docs: DataFrame, first_path: str | None = None, second_path: st
     """
     spark = docs.sparkSession
     folder = os.environ.get("TOKENIZER_DIR", "")
-    with open(first_path or os.path.join(folder, FIRST_TOKENIZER), encoding="utf-8") as f:
-        first = f.read()
+    first = ranked_vocabulary(first_path or os.path.join(folder, FIRST_TOKENIZER))
     with open(second_path or os.path.join(folder, SECOND_TOKENIZER), "rb") as f:
-        models = spark.sparkContext.broadcast((first, f.read()))
+        models = spark.sparkContext.broadcast((uuid.uuid4().hex, first, f.read()))
     pairs = stored(docs.select("text").mapInArrow(_count_step(models), "a long, b long, uses long")
                    .groupBy("a", "b").agg(F.sum("uses").alias("uses")), "linked-ids")
     passes = max(1, -(-pairs.count() // pairs_a_pass))

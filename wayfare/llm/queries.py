@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import (decontamination, license_scan, line_dedup, mixing, near_dedup, periodic_runs, quality,
-                         quality_rules, sharding, token_alignment, token_store, toxicity)
+from wayfare.llm import (class_ngrams, decontamination, license_scan, line_dedup, mixing, near_dedup, periodic_runs,
+                         quality, quality_rules, sharding, token_alignment, token_store, toxicity)
 
 SHARDS = 24
 TOXIC_FROM = 0.3
@@ -105,3 +105,9 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = token_alignment.align_tokens(read(spark, data_dir, "documents"))
     digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.encode("groups", "UTF-8"), 256))
     return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every text is under a model of the others; a seventh of them is held out from learning."""
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
+    return class_ngrams.score_texts(read(spark, data_dir, "documents"), held_out)

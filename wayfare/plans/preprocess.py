@@ -43,6 +43,18 @@ class SegmentOutputs:
     points: str
 
 
+def outputs_in(out_dir: str) -> SegmentOutputs:
+    """Where the job keeps its tables below ``out_dir``."""
+    out_dir = out_dir.rstrip("/")
+    return SegmentOutputs(
+        labelled=f"{out_dir}/labelled_segments",
+        unlabelled=f"{out_dir}/unlabelled_segments",
+        track_rejects=f"{out_dir}/track_line_rejects",
+        label_rejects=f"{out_dir}/label_row_rejects",
+        points=f"{out_dir}/_staging/lines",
+    )
+
+
 def stage_track_lines(lines: DataFrame, path: str) -> None:
     """Write points and rejected lines of one scan, partitioned by kind."""
     c = tracks.classify_track_lines(lines).where(F.col("kind").isin("point", "reject"))
@@ -61,13 +73,7 @@ def stage_track_lines(lines: DataFrame, path: str) -> None:
 def run(spark: SparkSession, lines: DataFrame, label_rows: DataFrame, out_dir: str) -> SegmentOutputs:
     """Run the job into ``out_dir``; returns the locations of the written tables."""
     out_dir = out_dir.rstrip("/")
-    o = SegmentOutputs(
-        labelled=f"{out_dir}/labelled_segments",
-        unlabelled=f"{out_dir}/unlabelled_segments",
-        track_rejects=f"{out_dir}/track_line_rejects",
-        label_rejects=f"{out_dir}/label_row_rejects",
-        points=f"{out_dir}/_staging/lines",
-    )
+    o = outputs_in(out_dir)
     stage_track_lines(lines, o.points)
     staged = spark.read.parquet(o.points)
     points = staged.where(F.col("kind") == "point").select(*tracks.POINT_COLUMNS)

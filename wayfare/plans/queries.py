@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.learning import evaluation, features
-from wayfare.operators import episodes, quality, summaries
+from wayfare.operators import episodes, flows, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
@@ -192,6 +192,10 @@ def mode_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.mode_transition_counts(contiguous_mode_legs(spark, data_dir))
 
 
+def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.origin_destination_flows(_latest(spark, data_dir))
+
+
 def mode_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.mode_grid_counts(_latest(spark, data_dir))
 

@@ -265,6 +265,17 @@ SELECT a.mode AS from_mode, b.mode AS to_mode, count(*) AS n
 FROM lm_ a JOIN lm_ b ON a.user_id = b.user_id AND a.traj_id = b.traj_id AND b.leg_no = a.leg_no + 1
 WHERE a.mode IS NOT NULL AND b.mode IS NOT NULL GROUP BY ALL"""
 
+ORIGIN_DESTINATION_FLOWS = f"""WITH {_LEGS_CTE},
+od_ AS (
+  SELECT user_id, any_value(mode) AS mode, arg_min(lat, (timestamp, seq)) AS lat0, arg_min(lon, (timestamp, seq)) AS lon0,
+         arg_max(lat, (timestamp, seq)) AS lat1, arg_max(lon, (timestamp, seq)) AS lon1,
+         {_esec('max(timestamp)')} - {_esec('min(timestamp)')} AS seconds
+  FROM legs_ WHERE mode IS NOT NULL GROUP BY user_id, traj_id, leg_no)
+SELECT mode, CAST(floor(lat0 * 100) AS BIGINT) AS from_y, CAST(floor(lon0 * 100) AS BIGINT) AS from_x,
+       CAST(floor(lat1 * 100) AS BIGINT) AS to_y, CAST(floor(lon1 * 100) AS BIGINT) AS to_x,
+       count(*) AS n_legs, count(DISTINCT user_id) AS n_users, median(seconds) AS median_duration_seconds
+FROM od_ GROUP BY ALL"""
+
 MODE_GRID_COUNTS = f"""WITH {ATTACHED_CTE}
 SELECT CAST(floor(lat * 100) AS BIGINT) AS cell_y, CAST(floor(lon * 100) AS BIGINT) AS cell_x, mode,
        count(*) AS n_points, count(DISTINCT user_id) AS n_users
@@ -385,6 +396,7 @@ ORACLE = {
     "label_coverage": LABEL_COVERAGE,
     "unmatched_intervals": UNMATCHED_INTERVALS,
     "contiguous_mode_legs": CONTIGUOUS_MODE_LEGS,
+    "origin_destination_flows": ORIGIN_DESTINATION_FLOWS,
     "leg_segments": LEG_SEGMENTS,
     "mode_transition_counts": MODE_TRANSITION_COUNTS,
     "mode_grid_counts": MODE_GRID_COUNTS,

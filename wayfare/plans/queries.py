@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.learning import evaluation, features
+from wayfare.learning import evaluation, features, tuning
 from wayfare.operators import episodes, flows, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
-from wayfare.plans import jobs, preprocess, steps, training
+from wayfare.plans import diary, jobs, preprocess, steps, training
 from wayfare.schemas import SCORES
 from wayfare.session import fresh_dir
 from wayfare.sources import labels, tables, tracks
@@ -350,6 +350,17 @@ def score_unlabelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
                               fresh_dir(spark, "unlabelled-predictions"))
 
 
+def mobility_diary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays and moves of every trajectory, written as a table and read back."""
+    return diary.write_diary(spark, tables.track_lines(spark, data_dir), tables.label_rows(spark, data_dir),
+                             _segments(spark, data_dir), fresh_dir(spark, "diary"))
+
+
+def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated scores of four forest settings; the best one's model is saved beside them."""
+    return tuning.tune_forest(spark, _segments(spark, data_dir), fresh_dir(spark, "forest-tuning"))
+
+
 def raw_to_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs chained: raw lines to labelled segments, then the comparison."""
     root = fresh_dir(spark, "raw-to-scores")

@@ -265,6 +265,29 @@ SELECT a.mode AS from_mode, b.mode AS to_mode, count(*) AS n
 FROM lm_ a JOIN lm_ b ON a.user_id = b.user_id AND a.traj_id = b.traj_id AND b.leg_no = a.leg_no + 1
 WHERE a.mode IS NOT NULL AND b.mode IS NOT NULL GROUP BY ALL"""
 
+# The diary without its predicted modes, which depend on a trained model.
+MOBILITY_DIARY = f"""WITH {ATTACHED_CTE},
+st0_ AS (
+  SELECT *, stop_time > 0 AS stopped, lag(seq) OVER w IS NULL OR (lag(stop_time) OVER w > 0) <> (stop_time > 0) AS turns
+  FROM latest WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY timestamp, seq)),
+st1_ AS (
+  SELECT *, sum(CAST(turns AS INT)) OVER (PARTITION BY user_id, traj_id ORDER BY timestamp, seq) AS run FROM st0_),
+st2_ AS (
+  SELECT *, stopped AND sum(stop_time) OVER (PARTITION BY user_id, traj_id, run) >= 120 AS stay FROM st1_),
+st3_ AS (
+  SELECT * EXCLUDE (mode), CASE WHEN NOT stay THEN mode END AS noted FROM st2_),
+st4_ AS (
+  SELECT *, lag(seq) OVER w IS NULL OR lag(stay) OVER w <> stay OR lag(noted) OVER w IS DISTINCT FROM noted AS opens
+  FROM st3_ WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY timestamp, seq)),
+st5_ AS (
+  SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY user_id, traj_id ORDER BY timestamp, seq) AS entry FROM st4_)
+SELECT user_id, traj_id, arg_min(seq, (timestamp, seq)) AS first_seq,
+       CASE WHEN bool_or(stay) THEN 'stay' ELSE 'move' END AS kind,
+       min(coalesce(prev_timestamp, timestamp)) AS start_time, max(timestamp) AS end_time,
+       coalesce(sum(distance), 0.0) AS distance_m, any_value(noted) AS noted_mode
+FROM st5_ GROUP BY user_id, traj_id, entry
+HAVING {_esec('max(timestamp)')} > {_esec('min(coalesce(prev_timestamp, timestamp))')}"""
+
 ORIGIN_DESTINATION_FLOWS = f"""WITH {_LEGS_CTE},
 od_ AS (
   SELECT user_id, any_value(mode) AS mode, arg_min(lat, (timestamp, seq)) AS lat0, arg_min(lon, (timestamp, seq)) AS lon0,

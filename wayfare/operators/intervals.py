@@ -2,25 +2,30 @@
 
 A point matches an interval of the same user when
 ``start_ts <= timestamp < end_ts``; the trajectory is not compared. Matching
-on the user alone would compare each point with every interval of its user,
-so intervals are exploded into the time chunks they touch and the join runs
-on (user_id, chunk) with the exact range test as a residual. Each point lies
-in exactly one chunk, so no pair is produced twice. Steps arrive partitioned
-by (user_id, chunk), so only the interval side moves; when it is small the
-adaptive planner broadcasts it instead (measured at run time).
+on the user alone would compare each point with every interval of its user.
+Instead every interval is stored in the blocks of time that it touches: hours
+at its ends, blocks of 512 hours and of 512 times as many in between, so even
+one that ends thousands of years ahead takes few rows. A point looks into its
+own block of each size and tests the few intervals there by exact time.
+
+Steps arrive partitioned by (user_id, hour), so only the interval side moves.
+Few intervals last for weeks; while their number is small, as counted, the
+lists of long blocks are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.operators.sequence import CHUNK_COL, DEFAULT_CHUNK_SECONDS, chunk_span
+from wayfare.operators.sequence import CHUNK_COL, DEFAULT_CHUNK_SECONDS, time_chunk
 
 ATTACHED_COLUMNS = ["user_id", "traj_id", "seq", "timestamp", "distance", "speed", "accel",
                     "stop_time", "mode"]
-#: Chunks in a block when intervals are cut to the time in which their user is active.
+#: Chunks in a block of the next size.
 BLOCK_CHUNKS = 512
+#: Most rows of long blocks whose lists are broadcast.
+MOST_BROADCAST = 200_000
 
 
 def explode_intervals(intervals: DataFrame, active: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -41,14 +46,55 @@ def explode_intervals(intervals: DataFrame, active: DataFrame, chunk_seconds: in
             .select("user_id", "start_ts", "end_ts", "mode", CHUNK_COL))
 
 
-def _match(steps: DataFrame, intervals: DataFrame, chunk_seconds: int) -> DataFrame:
-    # The hours are not taken from the steps here: that would parse and shuffle all points a second time.
-    iv = intervals.where(F.col("start_ts") < F.col("end_ts")).select(
-        F.col("user_id").alias("_iu"), "start_ts", "end_ts", "mode",
-        F.explode(chunk_span(F.col("start_ts"), F.col("end_ts"), chunk_seconds)).alias("_ic"))
-    cond = ((steps["user_id"] == iv["_iu"]) & (steps[CHUNK_COL] == iv["_ic"])
-            & (iv["start_ts"] <= steps["timestamp"]) & (steps["timestamp"] < iv["end_ts"]))
-    return steps.join(iv, cond, "left").drop("_iu", "_ic")
+def _whole_blocks(first: Column, last: Column) -> tuple[Column, Column]:
+    """The first and last whole block of the next size among the blocks from ``first`` to ``last``."""
+    size = F.lit(BLOCK_CHUNKS)
+    return F.ceil(first / size).cast("bigint"), F.floor((last + 1) / size).cast("bigint") - 1
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
+def interval_blocks(intervals: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """One row per interval and block that it is stored in: ``level`` 0 for chunks, 1 and 2 for longer blocks.
+
+    Every chunk that an interval touches lies in exactly one of its blocks.
+    Empty and reversed intervals have none.
+    """
+    some = intervals.where(F.col("start_ts") < F.col("end_ts")).withColumns({
+        "_f0": time_chunk(F.col("start_ts"), chunk_seconds),
+        "_l0": F.floor((F.unix_micros("end_ts") - 1) / F.lit(float(chunk_seconds) * 1_000_000)).cast("bigint")})
+    for k in (0, 1):
+        first, last = _whole_blocks(F.col(f"_f{k}"), F.col(f"_l{k}"))
+        some = some.withColumns({f"_f{k + 1}": first, f"_l{k + 1}": last})
+    levels = []
+    for k in (0, 1, 2):
+        first, last = F.col(f"_f{k}"), F.col(f"_l{k}")
+        at = _span(first, last)
+        if k < 2:
+            whole_first, whole_last = F.col(f"_f{k + 1}"), F.col(f"_l{k + 1}")
+            ends = F.concat(_span(first, whole_first * BLOCK_CHUNKS - 1), _span((whole_last + 1) * BLOCK_CHUNKS, last))
+            at = F.when(whole_first <= whole_last, ends).otherwise(at)
+        levels.append(F.struct(F.lit(k).alias("level"), at.alias("blocks")))
+    return some.select("user_id", "start_ts", "end_ts", "mode", F.inline(F.array(*levels))).select(
+        "user_id", "start_ts", "end_ts", "mode", "level", F.explode("blocks").alias("block"))
+
+
+def _with_matches(points: DataFrame, intervals: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Points with ``_found``, the list of all intervals (start_ts, end_ts, mode) that contain them."""
+    blocks = interval_blocks(intervals, chunk_seconds)
+    few = blocks.where(F.col("level") > 0).limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
+    found = []
+    for level in (0, 1, 2):
+        lists = blocks.where(F.col("level") == level).groupBy(F.col("user_id").alias("_user"), F.col("block").alias("_block")).agg(
+            F.collect_list(F.struct("start_ts", "end_ts", "mode")).alias(f"_in{level}"))
+        block = F.floor(F.col(CHUNK_COL) / BLOCK_CHUNKS ** level).cast("bigint") if level else F.col(CHUNK_COL)
+        points = points.join(F.broadcast(lists) if level and few else lists,
+                             (F.col("user_id") == F.col("_user")) & (block == F.col("_block")), "left").drop("_user", "_block")
+        found.append(F.coalesce(f"_in{level}", F.array().cast("array<struct<start_ts:timestamp,end_ts:timestamp,mode:string>>")))
+    inside = lambda i: (i["start_ts"] <= F.col("timestamp")) & (F.col("timestamp") < i["end_ts"])
+    return points.withColumn("_found", F.filter(F.concat(*found), inside)).drop("_in0", "_in1", "_in2")
 
 
 def attach_modes(steps: DataFrame, intervals: DataFrame,
@@ -60,7 +106,8 @@ def attach_modes(steps: DataFrame, intervals: DataFrame,
     column of :func:`wayfare.operators.kinematics.step_kinematics` with the
     same ``chunk_seconds``.
     """
-    return _match(steps, intervals, chunk_seconds).drop("start_ts", "end_ts")
+    return _with_matches(steps, intervals, chunk_seconds).select(
+        *steps.columns, F.explode_outer(F.transform("_found", lambda i: i["mode"])).alias("mode"))
 
 
 def attach_modes_latest(steps: DataFrame, intervals: DataFrame,
@@ -68,64 +115,51 @@ def attach_modes_latest(steps: DataFrame, intervals: DataFrame,
     """At most one mode per point: the latest-starting containing interval.
 
     Only intervals with a non-NULL mode take part; ties go to the latest end,
-    then to the smallest mode. The choice is a window over each point's
-    matches, inside the (user_id, chunk) partitions, so nothing moves again.
+    then to the smallest mode.
     """
-    m = _match(steps, intervals.where(F.col("mode").isNotNull()), chunk_seconds)
-    w = (Window.partitionBy("user_id", CHUNK_COL, "traj_id", "seq")
-         .orderBy(F.col("start_ts").desc_nulls_last(), F.col("end_ts").desc_nulls_last(),
-                  F.col("mode").asc_nulls_last()))
-    return (m.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-            .drop("_pick", "start_ts", "end_ts"))
+    x = _with_matches(steps, intervals.where(F.col("mode").isNotNull()), chunk_seconds)
+    x = x.withColumn("_last", F.array_max(F.transform("_found", lambda i: F.struct(i["start_ts"], i["end_ts"]))))
+    same = lambda i: F.struct(i["start_ts"], i["end_ts"]) == F.col("_last")
+    return x.select(*steps.columns, F.array_min(F.transform(F.filter("_found", same), lambda i: i["mode"])).alias("mode"))
 
 
 def label_coverage(points: DataFrame, intervals: DataFrame,
                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Per user: points, points matched by an interval with a mode, and the share."""
-    from wayfare.operators.sequence import time_chunk
-    p = (points.select("user_id", "traj_id", "seq", "timestamp")
-         .withColumn(CHUNK_COL, time_chunk(F.col("timestamp"), chunk_seconds)))
-    m = _match(p, intervals.where(F.col("mode").isNotNull()), chunk_seconds)
-    per_point = (m.groupBy("user_id", CHUNK_COL, "traj_id", "seq")
-                 .agg(F.max(F.col("mode").isNotNull().cast("int")).alias("_hit")))
-    return (per_point.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("n_points"), F.sum("_hit").cast("bigint").alias("n_labelled"))
+    p = points.select("user_id", "timestamp", time_chunk(F.col("timestamp"), chunk_seconds).alias(CHUNK_COL))
+    m = _with_matches(p, intervals.where(F.col("mode").isNotNull()), chunk_seconds)
+    return (m.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_points"), F.count_if(F.size("_found") > 0).alias("n_labelled"))
             .withColumn("share", F.col("n_labelled") / F.col("n_points")))
 
 
 def overlapping_intervals(intervals: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Unordered pairs of distinct, non-empty intervals of a user that overlap.
 
-    Candidate pairs come from a self-join on (user_id, chunk), so only
-    intervals sharing some hour are compared; a pair sharing several chunks
-    is reported once, from the first chunk both touch.
+    Of two such intervals, one contains the start of the other, so each start
+    is looked up in the blocks of all intervals. The pair is written with the
+    earlier one first; ties go by end, then mode.
     """
     d = intervals.where(F.col("start_ts") < F.col("end_ts")).distinct()
-    ex = d.select("*", F.explode(chunk_span(F.col("start_ts"), F.col("end_ts"), chunk_seconds)).alias(CHUNK_COL))
-    a = ex.select(*[F.col(c).alias(f"a_{c}") for c in ["user_id", "start_ts", "end_ts", "mode", CHUNK_COL]])
-    b = ex.select(*[F.col(c).alias(f"b_{c}") for c in ["user_id", "start_ts", "end_ts", "mode", CHUNK_COL]])
-    key_a = F.struct("a_start_ts", "a_end_ts", "a_mode")
-    key_b = F.struct("b_start_ts", "b_end_ts", "b_mode")
-    pairs = a.join(b, (F.col("a_user_id") == F.col("b_user_id")) & (F.col(f"a_{CHUNK_COL}") == F.col(f"b_{CHUNK_COL}"))
-                   & (F.col("a_start_ts") < F.col("b_end_ts")) & (F.col("b_start_ts") < F.col("a_end_ts"))
-                   & (key_a < key_b))
-    first_common = F.greatest(
-        F.floor(F.unix_micros("a_start_ts") / F.lit(float(chunk_seconds) * 1_000_000)),
-        F.floor(F.unix_micros("b_start_ts") / F.lit(float(chunk_seconds) * 1_000_000))).cast("bigint")
-    pairs = pairs.where(F.col(f"a_{CHUNK_COL}") == first_common)
-    overlap = (F.unix_micros(F.least("a_end_ts", "b_end_ts")) - F.unix_micros(F.greatest("a_start_ts", "b_start_ts")))
+    columns = ["start_ts", "end_ts", "mode"]
+    holder = interval_blocks(d, chunk_seconds).select("user_id", "level", "block", F.struct(*columns).alias("x"))
+    chunk = time_chunk(F.col("start_ts"), chunk_seconds)
+    at = F.array(*[F.struct(F.lit(k).alias("level"), F.floor(chunk / BLOCK_CHUNKS ** k).cast("bigint").alias("block"))
+                   for k in (0, 1, 2)])
+    starting = d.select("user_id", F.struct(*columns).alias("y"), F.inline(at))
+    pairs = starting.join(holder, ["user_id", "level", "block"]).where(
+        (F.col("x.start_ts") <= F.col("y.start_ts")) & (F.col("y.start_ts") < F.col("x.end_ts"))
+        & ((F.col("x.start_ts") < F.col("y.start_ts")) | (F.col("x") < F.col("y"))))
+    overlap = F.unix_micros(F.least("x.end_ts", "y.end_ts")) - F.unix_micros("y.start_ts")
     return pairs.select(
-        F.col("a_user_id").alias("user_id"),
-        F.col("a_start_ts").alias("a_start"), F.col("a_end_ts").alias("a_end"), "a_mode",
-        F.col("b_start_ts").alias("b_start"), F.col("b_end_ts").alias("b_end"), "b_mode",
-        F.floor(overlap / F.lit(1_000_000)).cast("bigint").alias("overlap_seconds"),
-    )
+        "user_id", F.col("x.start_ts").alias("a_start"), F.col("x.end_ts").alias("a_end"), F.col("x.mode").alias("a_mode"),
+        F.col("y.start_ts").alias("b_start"), F.col("y.end_ts").alias("b_end"), F.col("y.mode").alias("b_mode"),
+        F.floor(overlap / F.lit(1_000_000)).cast("bigint").alias("overlap_seconds"))
 
 
 def unmatched_intervals(points: DataFrame, intervals: DataFrame,
                         chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Distinct intervals containing no point of their user, with their row counts."""
-    from wayfare.operators.sequence import time_chunk
     counted = intervals.groupBy("user_id", "start_ts", "end_ts", "mode").agg(F.count(F.lit(1)).alias("n_rows"))
     keyed = counted
     active = points.select("user_id", time_chunk(F.col("timestamp"), chunk_seconds).alias(CHUNK_COL))

@@ -26,14 +26,6 @@ def time_chunk(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column
     return F.floor(F.unix_micros(ts) / F.lit(float(chunk_seconds) * 1_000_000)).cast("bigint")
 
 
-def chunk_span(start: Column, end_exclusive: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
-    """Array of chunk indices touched by the half-open interval [start, end)."""
-    micros = float(chunk_seconds) * 1_000_000
-    first = F.floor(F.unix_micros(start) / F.lit(micros)).cast("bigint")
-    last = F.floor((F.unix_micros(end_exclusive) - 1) / F.lit(micros)).cast("bigint")
-    return F.sequence(first, last)
-
-
 def chunk_rows(df: DataFrame, shard_key: str, time_col: str,
                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Add the chunk column and hash-partition rows by (shard key, chunk).

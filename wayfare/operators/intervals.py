@@ -82,19 +82,25 @@ def interval_blocks(intervals: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SEC
 
 
 def _with_matches(points: DataFrame, intervals: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Points with ``_found``, the list of all intervals (start_ts, end_ts, mode) that contain them."""
+    """Points with ``_found``, the list of all intervals (start_ts, end_ts, mode) that contain them.
+
+    NULL stands for no interval in any of the point's blocks. Blocks longer
+    than a chunk are looked into only where any interval has them.
+    """
     blocks = interval_blocks(intervals, chunk_seconds)
-    few = blocks.where(F.col("level") > 0).limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST
-    found = []
-    for level in (0, 1, 2):
+    long_rows = blocks.where(F.col("level") > 0).limit(MOST_BROADCAST + 1).count()
+    levels = (0, 1, 2) if long_rows else (0,)
+    for level in levels:
         lists = blocks.where(F.col("level") == level).groupBy(F.col("user_id").alias("_user"), F.col("block").alias("_block")).agg(
             F.collect_list(F.struct("start_ts", "end_ts", "mode")).alias(f"_in{level}"))
         block = F.floor(F.col(CHUNK_COL) / BLOCK_CHUNKS ** level).cast("bigint") if level else F.col(CHUNK_COL)
-        points = points.join(F.broadcast(lists) if level and few else lists,
+        points = points.join(F.broadcast(lists) if level and long_rows <= MOST_BROADCAST else lists,
                              (F.col("user_id") == F.col("_user")) & (block == F.col("_block")), "left").drop("_user", "_block")
-        found.append(F.coalesce(f"_in{level}", F.array().cast("array<struct<start_ts:timestamp,end_ts:timestamp,mode:string>>")))
+    lists = [f"_in{level}" for level in levels]
+    none = F.array().cast("array<struct<start_ts:timestamp,end_ts:timestamp,mode:string>>")
+    near = F.concat(*[F.coalesce(x, none) for x in lists]) if long_rows else F.col("_in0")
     inside = lambda i: (i["start_ts"] <= F.col("timestamp")) & (F.col("timestamp") < i["end_ts"])
-    return points.withColumn("_found", F.filter(F.concat(*found), inside)).drop("_in0", "_in1", "_in2")
+    return points.withColumn("_found", F.when(F.coalesce(*lists).isNotNull(), F.filter(near, inside))).drop(*lists)
 
 
 def attach_modes(steps: DataFrame, intervals: DataFrame,

@@ -36,9 +36,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that give away no test item."""
-    leaks = stored(decontamination.find_leaks(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti")
+    """Keep documents that give away no test item.
+
+    Whether one does depends on its text alone, so rows go by a hash of their
+    text: a leak without an id goes too, and a clean row stays even if it
+    shares an id with a leak. A row without a text stays.
+    """
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontamination.find_leaks(keyed, read(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leak")).distinct()
+    leaks = stored(leaks, "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["leak"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

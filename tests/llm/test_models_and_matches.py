@@ -1,6 +1,7 @@
 """Token files, quality and toxicity models, near duplicates and benchmark leaks."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -28,6 +29,18 @@ def test_tokens_round_trip(spark):
     assert token_store.encode_documents(frame(spark, odd_rows())).count() == len(odd_rows())
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    """Random made-up texts of letters, marks, controls and all kinds of white space."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(5)
+    signs = ["a", "The", "9", " ", " ", "'s", "'", ".", "!", "\n", "\t", "\r", "\x1c", "\x1d", "\x1f", "\x00", "\x7f", "é", "漢", "\u2003", "\x85"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 12))) for _ in range(20_000)]
+    ids, counts = token_store.encode_texts(tokenizer, pa.array(texts))
+    whole = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
+
+
 def test_packing_all_lengths():
     counts = np.array([0, 1, 5, 4, 0, 3])
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 1, 2, 3, 4, 5], np.uint32)

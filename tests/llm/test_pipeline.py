@@ -15,3 +15,14 @@ def test_one_row_of_every_class_is_kept(spark):
     assert got.columns == docs.columns
     assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter(
         [(None, a), (1, b), (3, c), (3, d), (4, None), (None, None), (None, None)])
+
+
+def test_leaks_go_by_their_text(spark, tmp_path):
+    """A leak goes whatever its id, and a clean row that shares the id stays."""
+    item, clean = prose(90, 40), prose(91, 60)
+    spark.createDataFrame([("i1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak = f"{prose(92, 20)} {item}"
+    docs = frame(spark, [(None, leak), (1, leak), (1, clean), (None, clean), (2, None)])
+    got = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert got.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter([(1, clean), (None, clean), (2, None)])

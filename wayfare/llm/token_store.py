@@ -41,7 +41,7 @@ _KIND = np.full(256, _OTHER, np.uint8)
 _KIND[0x21:0x7F] = _MARK
 _KIND[[i for i in range(128) if chr(i).isalnum()]] = _PLAIN
 _KIND[ord("'")] = _OTHER
-_KIND[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = _SPACE
+_KIND[[*range(0x09, 0x0E), 0x20]] = _SPACE
 
 
 def _flat_ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

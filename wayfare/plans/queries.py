@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.learning import evaluation, features, tuning
-from wayfare.operators import episodes, flows, quality, summaries
+from wayfare.learning import certainty, evaluation, features, tuning
+from wayfare.operators import episodes, flows, outliers, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
@@ -119,6 +119,10 @@ def repeated_timestamp_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.repeated_timestamp_points(_steps(spark, data_dir))
 
 
+def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.speed_outliers(_steps(spark, data_dir))
+
+
 def stop_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from wayfare.operators.places import stop_location_clusters as clusters
     return clusters(episodes.stop_episodes(_steps(spark, data_dir)))
@@ -350,6 +354,17 @@ def score_unlabelled_segments(spark: SparkSession, data_dir: str) -> DataFrame:
                               fresh_dir(spark, "unlabelled-predictions"))
 
 
+def score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap intervals for the scores of the three models."""
+    return certainty.score_intervals(training.compare_models(_segments(spark, data_dir)).predictions)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the three models relies on, measured on the test rows."""
+    result = training.compare_models(_segments(spark, data_dir))
+    return certainty.permutation_importance(result.fitted, result.examples.where(F.col("split") == "test"), result.preparation.index)
+
+
 def mobility_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and moves of every trajectory, written as a table and read back."""
     return diary.write_diary(spark, tables.track_lines(spark, data_dir), tables.label_rows(spark, data_dir),

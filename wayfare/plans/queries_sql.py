@@ -194,6 +194,13 @@ SIGNAL_GAPS = f"""WITH {STEPS_CTE}
 SELECT user_id, traj_id, seq, prev_timestamp AS gap_start, timestamp AS gap_end, dt AS gap_seconds,
        distance AS gap_distance_m FROM steps WHERE dt >= 600"""
 
+SPEED_OUTLIERS = f"""WITH {STEPS_CTE},
+near_ AS (
+  SELECT *, median(speed) OVER (PARTITION BY user_id, traj_id ORDER BY timestamp, seq
+                                ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS local_median
+  FROM steps WHERE speed IS NOT NULL AND NOT isnan(speed))
+SELECT user_id, traj_id, seq, timestamp, speed, local_median FROM near_ WHERE speed - local_median > 50"""
+
 REPEATED_TIMESTAMP_POINTS = f"""WITH {STEPS_CTE}
 SELECT user_id, traj_id, seq, timestamp, distance FROM steps WHERE timestamp = prev_timestamp"""
 
@@ -408,6 +415,7 @@ ORACLE = {
     "trajectory_summary": TRAJECTORY_SUMMARY,
     "stop_episodes": STOP_EPISODES,
     "signal_gaps": SIGNAL_GAPS,
+    "speed_outliers": SPEED_OUTLIERS,
     "repeated_timestamp_points": REPEATED_TIMESTAMP_POINTS,
     "attach_modes": ATTACH_MODES,
     "attach_modes_latest": ATTACH_MODES_LATEST,

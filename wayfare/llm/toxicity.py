@@ -1,7 +1,8 @@
-"""Toxicity scores from two class-conditional Kneser-Ney models.
+"""Toxicity scores from what toxic and ordinary texts are made of.
 
-An expression is a run of five characters. As in Kneser-Ney smoothing, it
-counts by how many different documents hold it, not by how often it is
+An expression is a run of five characters. As in Kneser-Ney smoothing, of
+which this keeps the document counts and a shared backoff but no chain of
+shorter expressions, it counts by how many different documents hold it, not by how often it is
 repeated, and every count is discounted. What the discounts free goes to a
 backoff that both classes share, made of the discounted parts of all counts;
 the discounts are set so that both classes hand over the same share. Rare
@@ -11,7 +12,8 @@ ratio of its expressions; a logistic curve fitted on rows kept out of the
 counts turns it into a probability.
 
 The alphabet has 32 symbols, so a model never exceeds 32^5 entries whatever
-the corpus, while its counts cover every labelled document.
+the corpus. At most ``MAX_RATED`` labels take part, so that they can be sent to
+the texts and no text has to move.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.words import slices, text_bytes
 
+#: Most labels that take part, chosen by hashed id.
+MAX_RATED = 200_000
 ORDER = 5
 SYMBOLS = 32
 DISCOUNT = 0.75
@@ -152,16 +156,18 @@ def fit_curve(ratio: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple
     return float(beta[0] / spread), float(beta[1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = MAX_RATED) -> DataFrame:
     """Return doc_id, held_out and score, the probability that a text is toxic, for every row of ``docs``.
 
     ``labels`` has doc_id and toxic (0 or 1; others are ignored). Rows for
     which ``held_out`` holds teach nothing. Of the others, three in four give
-    the counts and one in four the logistic curve, by hashed id. Null and empty
+    the counts and one in four the logistic curve, by hashed id. At most ``most``
+    labels are used, also chosen by hashed id. Null and empty
     texts, and all texts when no label is left, get the curve's value for no evidence.
     """
-    rated = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = docs.select("doc_id", "text").where(~held_out).join(rated, "doc_id")
+    rated = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    known = docs.select("doc_id", "text").where(~held_out).join(F.broadcast(rated), "doc_id")
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     counts = (known.where(~for_curve).select("toxic", "text").mapInArrow(_count, "gram long, docs long")
               .groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow())

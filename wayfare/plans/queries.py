@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.learning import certainty, evaluation, features, tuning
-from wayfare.operators import episodes, flows, outliers, quality, summaries
+from wayfare.operators import digests, episodes, flows, outliers, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
@@ -119,6 +119,12 @@ def repeated_timestamp_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.repeated_timestamp_points(_steps(spark, data_dir))
 
 
+def monthly_travel_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly speeds and visited cells of every user, merged from a stored table of daily summaries."""
+    daily = jobs.persist_table(spark, digests.daily_summaries(_steps(spark, data_dir)), fresh_dir(spark, "daily-summaries"))
+    return digests.merge_summaries(daily, F.trunc("day", "month"), "month")
+
+
 def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.speed_outliers(_steps(spark, data_dir))
 

@@ -25,6 +25,13 @@ def test_no_python_and_one_points_shuffle(spark):
     assert len([x for x in lines if "Reused" in x]) >= 1
 
 
+def test_one_grouping_gives_both_segment_tables(spark):
+    d = data_dir("sf0.001")
+    attached = steps.attached(tables.track_lines(spark, d), tables.label_rows(spark, d))
+    sketches = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("percentile_approx")
+    assert sketches(seg.segment_table(attached)) == sketches(seg.labelled_segments(attached)) > 0
+
+
 def test_cleaning_filters_are_pushed_to_the_scan(spark):
     plan = _plan(q.clean_segments(spark, data_dir("sf0.001")))
     assert "PushedFilters: [" in plan and "In(mode" in plan

@@ -97,11 +97,18 @@ class Standardizer:
 
 
 def fit_standardizer(rows: DataFrame, features: Sequence[str] = FEATURES) -> Standardizer:
-    """Mean and sample standard deviation of each feature, in one aggregate."""
-    aggs = []
+    """Mean and sample standard deviation of each feature, in one aggregate.
+
+    Raises ValueError where a feature has infinite values, which leave neither
+    a mean nor a deviation; drop or correct these rows first.
+    """
+    aggs = [F.count_if(F.abs(F.col(f).cast("double")) == float("inf")).alias(f"i_{f}") for f in features]
     for f in features:
         aggs += [F.avg(F.col(f).cast("double")).alias(f"m_{f}"), F.stddev_samp(F.col(f).cast("double")).alias(f"s_{f}")]
     r = rows.agg(*aggs).collect()[0]
+    infinite = [f"{f} in {r[f'i_{f}']} rows" for f in features if r[f"i_{f}"]]
+    if infinite:
+        raise ValueError(f"cannot standardise infinite values: {', '.join(infinite)}")
     return Standardizer(tuple(r[f"m_{f}"] for f in features),
                         tuple(r[f"s_{f}"] if r[f"s_{f}"] is not None else 0.0 for f in features),
                         tuple(features))

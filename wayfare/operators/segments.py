@@ -99,10 +99,11 @@ def unlabelled_segments(attached: DataFrame) -> DataFrame:
 
 
 def segment_table(attached: DataFrame) -> DataFrame:
-    """Labelled and unlabelled segments in one table, mode NULL for the latter."""
-    lab = labelled_segments(attached)
-    unl = unlabelled_segments(attached).withColumn("mode", F.lit(None).cast("string"))
-    return lab.unionByName(unl)
+    """Labelled and unlabelled segments in one table, mode NULL for the latter.
+
+    One grouping gives both, as the steps without a mode form a group of each trajectory.
+    """
+    return segment_measures(attached, ["user_id", "traj_id", "mode"])
 
 
 def altitude_variation(attached: DataFrame) -> DataFrame:

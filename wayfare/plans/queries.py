@@ -336,8 +336,9 @@ def mode_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_users_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    result = training.compare_models(_segments(spark, data_dir), protocol="users")
-    training.count_split(result.examples).write.parquet(f"{fresh_dir(spark, 'split-counts')}/row_counts")
+    segments = _segments(spark, data_dir)
+    result = training.compare_models(segments, protocol="users")
+    training.count_split(segments, result.examples, "users").write.parquet(f"{fresh_dir(spark, 'split-counts')}/row_counts")
     return result.scores()
 
 

@@ -82,8 +82,15 @@ class JobOutputs:
     counts: dict
 
 
-def count_split(examples: DataFrame) -> DataFrame:
-    """Rows and users of the split that the models use: one row each for 'cleaned', 'train' and 'test'."""
+def count_split(segments: DataFrame, examples: DataFrame, protocol: str = "hash") -> DataFrame:
+    """Cleaned rows and users, in all and on either side of the split: one row each for 'cleaned', 'train' and 'test'.
+
+    Repeated rows count each time, though the models see a segment once. Rows
+    that are split at random are counted as the ``examples`` they became.
+    """
+    if protocol != "random_rows":
+        keys = ["user_id"] if protocol == "users" else features.SEGMENT_KEYS
+        examples = features.hash_split(features.clean_segments(segments), keys=keys)
     sides = F.explode(F.array(F.lit("cleaned"), F.col("split"))).alias("split")
     counted = examples.select(sides, "user_id").groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))
@@ -95,7 +102,7 @@ def run_job(spark: SparkSession, segments: DataFrame, output: str, protocol: str
     """The whole job: counts, fits, one scores CSV, confusion per model, importances."""
     out = output.rstrip("/")
     result = compare_models(segments, protocol)
-    count_split(result.examples).write.mode("overwrite").parquet(f"{out}/row_counts")
+    count_split(segments, result.examples, protocol).write.mode("overwrite").parquet(f"{out}/row_counts")
     conf = result.confusion()
     conf.write.mode("overwrite").partitionBy("model").parquet(f"{out}/confusion")
     conf = spark.read.parquet(f"{out}/confusion").select("model", "actual", "predicted", "n")

@@ -1,19 +1,17 @@
-"""Toxicity scores from what toxic and ordinary texts are made of.
-
-An expression is a run of five characters. As in Kneser-Ney smoothing, of
-which this keeps the document counts and a shared backoff but no chain of
-shorter expressions, it counts by how many different documents hold it, not by how often it is
-repeated, and every count is discounted. What the discounts free goes to a
-backoff that both classes share, made of the discounted parts of all counts;
-the discounts are set so that both classes hand over the same share. Rare
-expressions therefore say next to nothing, while those that one class really
-favours keep their weight. A document's evidence is the mean log-likelihood
-ratio of its expressions; a logistic curve fitted on rows kept out of the
-counts turns it into a probability.
-
-The alphabet has 32 symbols, so a model never exceeds 32^5 entries whatever
-the corpus. At most ``MAX_RATED`` labels take part, so that they can be sent to
-the texts and no text has to move.
+"""Toxicity scores from class-conditional Kneser-Ney models of words.
+
+Each class, toxic and ordinary, has a model of its own. As Kneser and Ney
+propose, a word's chance there follows not from how often it occurs but from
+how many different words it follows, so that a phrase repeated again and again
+counts once. Every count is discounted, and what the discounts free goes to a
+backoff that both classes share: the number of different words that the word
+follows in either. A rare word is thus about as likely in both classes.
+
+A few insults in a long text vanish in a mean over all of it. The two
+log-likelihoods are therefore compared for every passage of ``PASSAGE`` words,
+normalised by that length, and the passage that speaks most for the toxic class
+stands for the text. A logistic curve fitted on rows kept out of the counts
+turns this into a probability.
 """
 
 from __future__ import annotations
@@ -22,118 +20,92 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.words import slices, text_bytes
-
-#: Most labels that take part, chosen by hashed id.
-MAX_RATED = 200_000
-ORDER = 5
-SYMBOLS = 32
-DISCOUNT = 0.75
-#: Ratios below this size, or below so many standard errors of theirs, are taken as chance.
-LEAST_RATIO = 1.5
-LEAST_ERRORS = 2.5
-#: Mean ratios are gathered in steps of this width for the calibration.
-STEP = 0.0005
-
-#: White space and marks are one symbol, letters 26, digits one, other bytes four.
-_SYMBOL = np.zeros(256, np.uint32)
-_SYMBOL[0x30:0x3A] = 27
-_SYMBOL[0x41:0x5B] = _SYMBOL[0x61:0x7B] = np.arange(1, 27)
-_SYMBOL[0x80:] = 28 + np.arange(128) % 4
-
-
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every character of every text its symbol and the four before it, as one number; and the texts' bounds."""
-    led = pc.binary_join_element_wise(pa.scalar(" " * (ORDER - 1)), texts.fill_null(""), "")
-    raw, bounds = text_bytes(led)
-    s = _SYMBOL[raw]
-    n = max(0, len(s) - ORDER + 1)
-    packed = np.zeros(n, np.uint32)
-    for k in range(ORDER):
-        packed = packed << np.uint32(5) | s[k:k + n]
-    own = np.diff(bounds) - (ORDER - 1)
-    keep = np.ones(n, bool)
-    for back in range(1, ORDER):
-        keep[bounds[1:-1] - back] = False
-    return packed[keep], np.concatenate([[0], np.cumsum(own)])
-
-
-def _expressions(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different expressions of every text, and the texts' bounds."""
-    grams, bounds = _grams(texts)
-    doc = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(bounds))
-    pairs = np.unique(doc << np.int64(5 * ORDER) | grams)
-    return pairs & (SYMBOLS**ORDER - 1), np.searchsorted(pairs, np.arange(len(texts) + 1) << (5 * ORDER))
-
-
-def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, back = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    return keys, np.bincount(back, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every expression and class, how many documents of the partition hold it."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    for batch in batches:
-        for part in slices(batch, "text"):
-            grams, bounds = _expressions(part.column("text"))
-            toxic = np.repeat(part.column("toxic").to_numpy().astype(np.int64), np.diff(bounds))
-            found.append(np.unique(grams << 1 | toxic, return_counts=True))
-            if len(found) == 16:
-                found = [_merged(found)]
-    keys, counts = _merged(found)
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "docs"])
+from wayfare.llm.words import slices, word_hashes
+from wayfare.session import stored
 
+#: Most labels that take part, chosen by hashed id; they bound the models.
+MAX_RATED = 20_000
+DISCOUNT = 3
+PASSAGE = 5
+#: Evidence is gathered in steps of this width for the calibration.
+STEP = 0.01
 
-def _share_below(counts: np.ndarray, discount: float) -> float:
-    return float(np.minimum(counts, discount).sum() / max(1, counts.sum()))
 
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different (word, word before it, class) of every run of texts; a text's first word follows 0."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            word, bounds = word_hashes(part.column("text"))
+            before = np.roll(word, 1)
+            before[bounds[:-1][np.diff(bounds) > 0]] = 0
+            toxic = np.repeat(part.column("toxic").to_numpy(), np.diff(bounds))
+            rows = np.rec.fromarrays([word.view(np.int64), (before >> np.uint64(32)).astype(np.uint32).view(np.int32), toxic])
+            rows = np.unique(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[name]) for name in rows.dtype.names], ["word", "before", "toxic"])
 
-def telling_expressions(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expressions whose log of toxic over ordinary chance is beyond chance, and that log.
 
-    ``keys`` holds twice the expression, plus 1 for the toxic class.
+def word_ratios(rated: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Word hashes in order, their log of toxic over ordinary chance, and that log for all other words.
+
+    ``rated`` has text and toxic. Words whose counts the discount uses up in
+    both classes have the ratio of unknown words, so only the others are sent
+    to the driver. Without texts of both classes every ratio is 0.
     """
-    known, at = np.unique(keys >> 1, return_inverse=True)
-    classes = [np.bincount(at, docs * (keys & 1 == k), len(known)) for k in (0, 1)]
-    if not all(c.sum() for c in classes):
-        return known[:0], np.zeros(0, np.float16)
-    scarce = int(classes[1].sum() < classes[0].sum())
-    freed = _share_below(classes[scarce], DISCOUNT)
-    low, high = 0.0, float(classes[1 - scarce].max())
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if _share_below(classes[1 - scarce], middle) < freed else (low, middle)
-    discounts = [high, DISCOUNT] if scarce else [DISCOUNT, high]
-    backoff = sum(np.minimum(c, d) / c.sum() for c, d in zip(classes, discounts)) / 2
-    ordinary, toxic = (np.maximum(c - d, 0) / c.sum() + backoff for c, d in zip(classes, discounts))
-    ratio = np.log(toxic / ordinary)
-    error = np.sqrt(1 / (classes[0] + 0.5) + 1 / (classes[1] + 0.5))
-    telling = np.abs(ratio) > np.maximum(LEAST_RATIO, LEAST_ERRORS * error)
-    return known[telling], ratio[telling].astype(np.float16)
-
-
-def _ratios(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], columns: list[str]) -> DataFrame:
-    """``columns`` and the mean log ratio of every text's expressions; 0 without any."""
+    pairs = rated.select("toxic", "text").mapInArrow(_followed, "word long, before int, toxic int")
+    seen = pairs.groupBy("word", "before").agg(F.max("toxic").alias("toxic"), F.max(1 - F.col("toxic")).alias("ordinary"))
+    words = stored(seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"),
+                                            F.count(F.lit(1)).alias("either")), "followed-words")
+    freed = [F.sum(F.least(c, F.lit(DISCOUNT))).alias(f"freed_{c}") for c in ("toxic", "ordinary")]
+    total = words.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.sum("either").alias("either"),
+                      F.count(F.lit(1)).alias("words"), *freed).first()
+    if not total["toxic"] or not total["ordinary"]:
+        return np.zeros(0, np.uint64), np.zeros(0), 0.0
+    known = words.where(F.greatest("toxic", "ordinary") > DISCOUNT).orderBy("word").toArrow()
+    column = lambda name: known.column(name).to_numpy()
+    shared = (column("either") + 0.5) / (total["either"] + 0.5 * total["words"])
+    chance = {c: (np.maximum(column(c) - DISCOUNT, 0) + total[f"freed_{c}"] * shared) / total[c] for c in ("toxic", "ordinary")}
+    unknown = np.log(total["freed_toxic"] / total["toxic"]) - np.log(total["freed_ordinary"] / total["ordinary"])
+    keys = column("word").view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.log(chance["toxic"] / chance["ordinary"])[order], float(unknown)
+
+
+def strongest_passages(texts: pa.Array, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    """The highest mean ratio over ``PASSAGE`` words in a row of every text; words missing at its end count 0.
+
+    A text without words has 0.
+    """
+    keys, ratios, unknown = model
+    word, bounds = word_hashes(texts)
+    ratio = np.full(len(word), unknown)
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
+        ratio = np.where(keys[at] == word, ratios[at], unknown)
+    sums = np.concatenate([[0.0], np.cumsum(ratio)])
+    counts = np.diff(bounds)
+    start = np.arange(len(word))
+    mean = (sums[np.minimum(start + PASSAGE, np.repeat(bounds[1:], counts))] - sums[start]) / PASSAGE
+    out = np.zeros(len(counts))
+    if len(word):
+        out[counts > 0] = np.maximum.reduceat(mean, bounds[:-1][counts > 0])
+    return out
+
+
+def _evidence(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], columns: list[str]) -> DataFrame:
+    """``columns`` and the evidence of every text's strongest passage."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(SYMBOLS**ORDER, np.float16)
-        table[shared.value[0]] = shared.value[1]
         for batch in batches:
             for part in slices(batch, "text"):
-                grams, bounds = _expressions(part.column("text"))
-                sums = np.concatenate([[0.0], np.cumsum(table[grams], dtype=np.float64)])
-                mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
-                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(mean)],
-                                                 [*columns, "ratio"])
+                found = strongest_passages(part.column("text"), shared.value)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in columns], pa.array(found)], [*columns, "evidence"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
-    return docs.select(*columns, "text").mapInArrow(apply, f"{fields}, ratio double")
+    return docs.select(*columns, "text").mapInArrow(apply, f"{fields}, evidence double")
 
 
 def fit_curve(ratio: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -169,13 +141,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: i
     rated = rated.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
     known = docs.select("doc_id", "text").where(~held_out).join(F.broadcast(rated), "doc_id")
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    counts = (known.where(~for_curve).select("toxic", "text").mapInArrow(_count, "gram long, docs long")
-              .groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow())
-    model = telling_expressions(counts.column("gram").to_numpy(), counts.column("docs").to_numpy())
-    binned = (_ratios(known.where(for_curve), model, ["toxic"])
-              .groupBy("toxic", F.round(F.col("ratio") / STEP).alias("bin")).count().toArrow())
+    model = word_ratios(known.where(~for_curve))
+    binned = (_evidence(known.where(for_curve), model, ["toxic"])
+              .groupBy("toxic", F.round(F.col("evidence") / STEP).alias("bin")).count().toArrow())
     slope, offset = fit_curve(binned.column("bin").to_numpy() * STEP, binned.column("toxic").to_numpy(),
                               binned.column("count").to_numpy().astype(float))
-    scored = _ratios(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
+    scored = _evidence(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
     return scored.select("doc_id", "held_out",
-                         (1 / (1 + F.exp(-(F.col("ratio") * slope + offset)))).alias("score"))
+                         (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))

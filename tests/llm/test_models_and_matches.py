@@ -95,6 +95,35 @@ def test_toxic_words_held_out(spark):
     assert len(odd) == len(odd_rows()) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_word_ratios_by_hand(spark):
+    """Chances from the number of different words before each word, counted in plain Python."""
+    draw = random.Random(3)
+    rows = [(k % 3 == 0, " ".join(draw.choices(["ab", "cd", "ef", "gh", "ij", "kl", "mn"], k=12) + ["zz"] * (k % 3 == 0))) for k in range(40)]
+    rows += [(False, None), (True, "")]
+    before = {True: set(), False: set()}
+    for toxic, text in rows:
+        words = (text or "").split()
+        before[toxic] |= set(zip(words, [None, *words]))
+    either, vocabulary = before[True] | before[False], {w for w, _ in before[True] | before[False]}
+    follows = lambda pairs, w: sum(x == w for x, _ in pairs)
+
+    def chance(toxic, w):
+        pairs, d = before[toxic], toxicity.DISCOUNT
+        freed = sum(min(d, follows(pairs, x)) for x in vocabulary)
+        backoff = (follows(either, w) + 0.5) / (len(either) + 0.5 * len(vocabulary))
+        return (max(follows(pairs, w) - d, 0) + freed * backoff) / len(pairs)
+
+    keys, ratios, unknown = toxicity.word_ratios(spark.createDataFrame([(int(t), x) for t, x in rows], "toxic int, text string"))
+    assert len(keys)
+    for w in vocabulary:
+        key = word_hashes(pa.array([w]))[0][0]
+        got = ratios[keys == key][0] if key in keys else unknown
+        assert got == pytest.approx(np.log(chance(True, w) / chance(False, w)))
+    found = toxicity.strongest_passages(pa.array(["", "qq zz", None]), (keys, ratios, unknown))
+    zz = ratios[keys == word_hashes(pa.array(["zz"]))[0][0]].sum() or unknown
+    assert found == pytest.approx([0, max(unknown + zz, zz) / toxicity.PASSAGE, 0])
+
+
 def edited(text, share, seed):
     """Replace words in one stretch of the text."""
     words = text.split()

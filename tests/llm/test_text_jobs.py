@@ -149,18 +149,16 @@ def test_mix_reaches_targets(spark):
 
 def test_licence_places_and_notices(docs):
     got = by_id(license_scan.scan_licenses(docs))
-    templates = [(label, set(license_scan.template_words(t))) for label, t in license_scan.TEMPLATES]
     words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(LOWER))
+    templates = [(label, set(words_of(t)), len(words_of(t))) for label, t in license_scan.TEMPLATES]
     seen = set()
     for i, text, *_ in corpus():
         words = words_of(text or "")
         places = [(k, label) for phrase, label in license_scan.PHRASES for k in range(len(words))
                   if words[k:k + len(phrase.split())] == phrase.split()]
-        blocks = [set(words_of(line)) for line in (text or "").split("\n")]
-        if len(blocks) > 1:
-            blocks += [set(words[k:k + 44]) for k in range(0, max(1, len(words) - 22), 22)]
-        shares = {(label, len(t & block) / len(t)) for block in blocks for label, t in templates
-                  if t & set(license_scan.NAMES) <= block}
+        # Every run of words up to a quarter longer than the template.
+        shares = {(label, len(t & block) / len(t)) for label, t, size in templates for k in range(len(words))
+                  if t & set(license_scan.NAMES) <= (block := set(words[k:k + size * 5 // 4]))}
         labels = {label for _, label in places} | {label for label, share in shares if share >= 0.8}
         best = max((share for _, share in shares if share >= 0.8), default=0.0)
         seen |= labels
@@ -195,6 +193,16 @@ def test_notices_get_no_other_licence(spark):
     assert {text: got[k]["labels"] for k, text in enumerate(own)} == own
 
 
+def test_sentences_that_only_use_the_words_of_a_notice(spark):
+    texts = ["Students at MIT worked under the new director and the driving license office was closed.",
+             "The GNU project is a public effort; this office is free to write software for it, and you can, under the general terms "
+             "of a contract, ask for a program or modify one that others redistribute, if only the license fee is paid.",
+             "The new version of the Apache helicopter was licensed in 2004, and 0 of the 2 pilots under review had a license.",
+             "In the nc region 4 shops and 0 banks, licensed by the state, were seen under a bridge near cc road."]
+    got = by_id(license_scan.scan_licenses(frame(spark, list(enumerate(texts)))))
+    assert {r["labels"] for r in got.values()} == {""}
+
+
 def test_quality_counts(docs):
     got = by_id(quality_rules.judge_quality(docs))
     failed = 0

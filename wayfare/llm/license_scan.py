@@ -1,14 +1,17 @@
 """Licence notices in texts: known phrases, and an exact similarity join with notice templates.
 
-A text block is a line, or a window of words that crosses line breaks, taken as
-a set of words. Windows overlap, so that a wrapped notice lies whole in one of
-them. A block matches a template when it contains at least ``CONTAINMENT`` of
-the template's different words, among them those that name the licence: short
-notices of different licences differ in these words only. Words are
-ordered by how many blocks hold them, rarest first. A matching block must then
-hold one of the template's first few words (prefix filter), enough words in
-all (length filter), and enough words after the first shared one (position
-filter), so only blocks that pass these are compared in full.
+A text block is a run of words that may cross line breaks and is at most
+``1 / CONTAINMENT`` times as long as the template, taken as a set of words. It
+matches when it contains at least ``CONTAINMENT`` of the template's different
+words, among them those that name the licence: short notices of different
+licences differ in these words only. As blocks are hardly longer than a notice,
+a sentence that merely uses such words here and there is none.
+
+All blocks of all texts are searched, but few are ever formed. The templates'
+words are ordered by how often texts use them, rarest first. A matching block
+must hold one of the template's first few words (prefix filter), so blocks are
+formed around these only. Words before that one in the order are left to their
+own blocks (position filter), and enough others must be near (length filter).
 """
 
 from __future__ import annotations
@@ -78,41 +81,53 @@ def _phrase_columns(phrases: Sequence[tuple[str, str]]) -> dict[str, Column]:
             "base": F.array_compact(F.array(*found["base"]))}
 
 
-def matching_blocks(blocks: DataFrame, templates: Sequence[tuple[str, str]], least: float) -> DataFrame:
-    """Exact join of blocks with templates: row, label and the share of the template's words that the block holds.
+def matching_blocks(spotted: DataFrame, templates: Sequence[tuple[str, str]], least: float) -> DataFrame:
+    """Exact join of all text blocks with templates: row, label and the largest share of the template's words in a block.
 
-    ``blocks`` has row and words, an array without repeats that needs to hold
-    only words that occur in some template.
+    ``spotted`` has row and spots, an array of (at, word) in text order with
+    all places of words that occur in some template.
     """
-    spark = blocks.sparkSession
+    spark = spotted.sparkSession
     words = [template_words(text) for _, text in templates]
     # One row for each word of the templates at most.
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()
+    counted = spotted.select(F.explode("spots.word").alias("word")).groupBy("word").count().collect()
     uses = {r["word"]: r["count"] for r in counted}
     order = sorted({w for ws in words for w in ws}, key=lambda w: (uses.get(w, 0), w))
     rank = {w: k for k, w in enumerate(order)}
     prefixes = []
-    for (label, _), ws in zip(templates, words):
-        ranks, need = sorted(rank[w] for w in ws), math.ceil(least * len(ws) - 1e-9)
+    for (label, text), ws in zip(templates, words):
+        ranks, need = sorted(rank[w] for w in ws), _least_words(ws, least)
         names = [rank[w] for w in ws if w in NAMES]
-        prefixes += [(r, at, label, ranks, need, names) for at, r in enumerate(ranks[:len(ranks) - need + 1])]
+        prefixes += [(first, label, ranks[at:], len(ranks), need, names, _block_words(text, least))
+                     for at, first in enumerate(ranks[:len(ranks) - need + 1]) if all(n >= first for n in names)]
+    rare, reach = sorted({p[0] for p in prefixes}), max(p[-1] for p in prefixes)
     prefixes = spark.createDataFrame(
-        prefixes, "rank int, place int, label string, ranks array<int>, need int, names array<int>")
-    ranked = blocks.select("row", F.array_sort(
-        F.transform("words", lambda w: (F.array_position(_strings(order), w) - 1).cast("int"))).alias("held"))
-    seeds = ranked.select("row", "held", F.posexplode("held").alias("at", "rank"))
-    after = F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place"))
-    candidates = seeds.join(prefixes, "rank").where((F.size("held") >= F.col("need")) & (after >= F.col("need")))
-    shared = F.size(F.array_intersect("held", "ranks"))
-    named = F.size(F.array_except("names", "held")) == 0
-    return (candidates.where((shared >= F.col("need")) & named)
-            .select("row", "label", (shared / F.size("ranks")).alias("share")).distinct())
-
-
-def _windows(words: Column, n_words: Column, step: int) -> Column:
-    """Runs of ``2 * step`` words, one from every ``step``-th word on: any ``step`` words in a row lie in one of them."""
-    starts = F.sequence(F.lit(1), F.greatest(n_words - step, F.lit(1)).cast("int"), F.lit(step))
-    return F.transform(starts, lambda at: F.slice(words, at, 2 * step))
+        prefixes, "rank int, label string, ranks array<int>, size int, need int, names array<int>, span int")
+    ranked = spotted.select("row", F.transform("spots", lambda s: F.struct(
+        s["at"].alias("at"), (F.array_position(_strings(order), s["word"]) - 1).cast("int").alias("rank"))).alias("spots"))
+    around = lambda s, k: F.struct(s.alias("seed"), F.slice("spots", F.greatest(k + 2 - reach, F.lit(1)), 2 * reach).alias("near"))
+    seeds = F.filter(F.transform("spots", around), lambda x: x["seed"]["rank"].isin(rare))
+    seeds = ranked.select("row", F.explode(seeds).alias("s")).select(
+        "row", F.col("s.seed.at").alias("at"), F.col("s.seed.rank").alias("rank"), F.col("s.near").alias("near"))
+    close = lambda x: (F.abs(x["at"] - F.col("at")) < F.col("span")) & F.array_contains("ranks", x["rank"])
+    candidates = seeds.join(F.broadcast(prefixes), "rank").withColumn("near", F.filter("near", close))
+    candidates = candidates.where(F.size(F.array_distinct("near.rank")) >= F.col("need"))
+    begins = F.filter("near", lambda x: x["at"] <= F.col("at"))
+    block = lambda b: F.array_distinct(F.transform(
+        F.filter("near", lambda x: (x["at"] >= b["at"]) & (x["at"] < b["at"] + F.col("span"))), lambda x: x["rank"]))
+    named = F.filter(F.transform(begins, block), lambda held: F.size(F.array_except("names", held)) == 0)
+    most = F.array_max(F.transform(named, F.size))
+    return (candidates.withColumn("shared", most).where(F.col("shared") >= F.col("need"))
+            .groupBy("row", "label").agg(F.max(F.col("shared") / F.col("size")).alias("share")))
+
+
+def _least_words(words: Sequence[str], least: float) -> int:
+    return math.ceil(least * len(words) - 1e-9)
+
+
+def _block_words(text: str, least: float) -> int:
+    """How many words a block may have that is to match the template."""
+    return math.floor(len(WORD.findall(text.lower())) / least + 1e-9)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -128,11 +143,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     are judged one by one.
     """
     vocabulary = sorted({w for _, text in templates for w in template_words(text)})
-    shortest = min(math.ceil(least * len(template_words(text)) - 1e-9) for _, text in templates)
-    lined = docs.select("doc_id", F.regexp_replace(
+    flat = docs.select("doc_id", F.concat(F.lit(" "), F.btrim(F.regexp_replace(
         F.translate(F.coalesce("text", F.lit("")), UPPER, UPPER.lower()),
-        r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ").alias("lined"))
-    flat = lined.withColumn("flat", F.concat(F.lit(" "), F.btrim(F.regexp_replace("lined", r" ?\n[ \n]*", " ")), F.lit(" ")))
+        r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), F.lit(" ")).alias("flat"))
     counted = flat.withColumn("n_words", F.when(F.length("flat") > 2, _spaces(F.col("flat")) - 1).otherwise(0).cast("long"))
     # Only a text that holds enough of a template's words in all can have a block that does.
     counted = counted.withColumn("words", F.split(F.btrim("flat"), " "))
@@ -141,20 +154,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     for _, text in templates:
         words = template_words(text)
         names = [w for w in words if w in NAMES]
-        enough = F.size(F.array_intersect("held", _strings(words))) >= math.ceil(least * len(words) - 1e-9)
+        enough = F.size(F.array_intersect("held", _strings(words))) >= _least_words(words, least)
         likely = likely | (enough & (F.size(F.array_except(_strings(names), "held")) == 0))
-    longest = max(len(WORD.findall(text.lower())) for _, text in templates)
-    windows = F.when(F.contains("lined", F.lit("\n")),
-                     _windows(F.col("words"), F.col("n_words"), longest)).otherwise(F.array())
-    lines = F.transform(F.split("lined", "\n"), lambda line: F.split(line, " "))
-    known = F.transform(F.concat(lines, windows), lambda words: F.array_intersect(words, _strings(vocabulary)))
+    spots = F.filter(F.transform("words", lambda w, k: F.struct(k.alias("at"), w.alias("word"))),
+                     lambda s: s["word"].isin(vocabulary))
     found = stored(counted.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
-        F.when(likely, F.filter(known, lambda words: F.size(words) >= shortest))
-        .otherwise(F.array().cast("array<array<string>>")).alias("blocks"), *[
+        F.when(likely, spots).otherwise(F.array().cast("array<struct<at:int,word:string>>")).alias("spots"), *[
             c.alias(name) for name, c in _phrase_columns(phrases).items()]), "licence-words")
-    blocks = found.select("row", F.explode("blocks").alias("words"))
-    matched = (matching_blocks(blocks, templates, least).groupBy("row")
+    matched = (matching_blocks(found.where(F.size("spots") > 0).select("row", "spots"), templates, least).groupBy("row")
                .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.join(matched, "row", "left").select(

@@ -10,8 +10,12 @@ classified once and written with ``foreachBatch``:
 * :func:`start_segment_maintenance` feeds each micro-batch to a
   :class:`wayfare.streaming.store.SegmentStore`, which computes the segments
   of every trajectory with new files again; label rows are a static
-  table read in full. Late files are never dropped: there is no watermark,
-  since a trajectory's statistics depend on all of its points.
+  table read in full;
+* :func:`start_trip_maintenance` feeds each micro-batch to a
+  :class:`wayfare.streaming.trips.TripStore`, which cuts every user's fixes into trips.
+
+Late files are never dropped: there is no watermark, since segments and trips
+depend on all of their points.
 
 Progress is checkpointed by Spark; together with idempotent batch writes the
 tables end up exactly once after any stop and restart.
@@ -26,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfare import schemas
 from wayfare.sources import tracks
 from wayfare.streaming.store import SegmentStore, apply_batch
+from wayfare.streaming.trips import TripStore
 
 
 def track_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -77,3 +82,13 @@ def start_segment_maintenance(spark: SparkSession, landing: str, label_rows: Dat
          .foreachBatch(process).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
+
+
+def start_trip_maintenance(spark: SparkSession, landing: str, store: TripStore, checkpoint: str,
+                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the store's trips current."""
+    w = (track_line_stream(spark, landing, files_per_batch).writeStream
+         .foreachBatch(lambda batch, batch_id: store.add_lines(spark, batch, batch_id) and None)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()

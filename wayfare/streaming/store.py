@@ -47,7 +47,9 @@ VERSION = ["attempt", "file_path", "landed"]
 
 
 @dataclass(frozen=True)
-class SegmentStore:
+class TableStore:
+    """Tables under one folder, with a log of the runs that committed."""
+
     root: str
 
     def path(self, name: str) -> str:
@@ -74,6 +76,10 @@ class SegmentStore:
         (row.select(F.timestamp_micros("cutoff_us").alias("cutoff"), "attempt").coalesce(1)
          .write.parquet(self.path(f"runs/run={run}")))
 
+
+class SegmentStore(TableStore):
+    """A folder of track files, points and segments."""
+
     def current_files(self, spark: SparkSession, attempts: DataFrame) -> DataFrame:
         """The latest version of every track file among ``attempts`` (attempt)."""
         files = self.table(spark, "files", FILES).join(attempts.select("attempt"), "attempt", "left_semi")

@@ -11,7 +11,7 @@ import duckdb
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("track_lines", "label_rows", "trip_segments"):
+    for t in ("track_lines", "day_track_lines", "label_rows", "trip_segments"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

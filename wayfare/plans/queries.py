@@ -1,7 +1,7 @@
 """Catalog of ready-made queries over a folder holding the input tables.
 
 Every function takes ``(spark, data_dir)``, reads ``track_lines``,
-``label_rows`` and/or ``trip_segments`` from ``data_dir`` and returns a lazy
+``day_track_lines``, ``label_rows`` and/or ``trip_segments`` from ``data_dir`` and returns a lazy
 DataFrame (model fits and job runs happen when called). They are thin
 compositions of the operators in :mod:`wayfare.operators`,
 :mod:`wayfare.sources` and :mod:`wayfare.learning`.
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.learning import certainty, evaluation, features, tuning
-from wayfare.operators import digests, episodes, flows, outliers, quality, summaries
+from wayfare.learning import audit, certainty, drift, evaluation, features, tuning
+from wayfare.operators import digests, episodes, flows, outliers, place_flows, quality, summaries
 from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import STEP_COLUMNS
@@ -141,6 +141,11 @@ def place_visits(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "traj_id", "first_seq", "place_id", "start_time", "end_time", "duration_seconds", "lat", "lon")
 
 
+def place_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users of whole-day loggers go from one recurring place straight to another."""
+    return place_flows.place_transitions(episodes.stop_episodes(steps.steps(tables.day_track_lines(spark, data_dir))))
+
+
 # --- labelled steps ----------------------------------------------------------
 
 ATTACHED = ["user_id", "traj_id", "seq", "timestamp", "distance", "speed", "accel", "stop_time", "mode"]
@@ -372,6 +377,17 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return certainty.permutation_importance(result.fitted, result.examples.where(F.col("split") == "test"), result.preparation.index)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of segments from the raw lines lie from those of the stored ones."""
+    fresh = features.clean_segments(seg.labelled_segments(_attached(spark, data_dir)))
+    return drift.feature_drift(_clean(spark, data_dir), fresh)
+
+
+def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored segments ranked by how doubtful their noted mode is."""
+    return audit.audit_labels(_segments(spark, data_dir))
+
+
 def mobility_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and moves of every trajectory, written as a table and read back."""
     return diary.write_diary(spark, tables.track_lines(spark, data_dir), tables.label_rows(spark, data_dir),

@@ -1,7 +1,8 @@
 """DuckDB SQL stating what the catalog's queries return, used to test them.
 
 Each constant is a complete query over the input tables registered as views
-under their own names (``track_lines``, ``label_rows``, ``trip_segments``).
+under their own names (``track_lines``, ``day_track_lines``, ``label_rows``,
+``trip_segments``).
 Shared definitions (points, steps, intervals, matches) are common table
 expressions, composed below. Queries whose result SQL cannot state exactly
 (model fits, sketches, streaming runs) have no entry.
@@ -190,6 +191,28 @@ SELECT user_id, traj_id, arg_min(seq, (timestamp, seq)) AS first_seq,
        arg_min(lat, (timestamp, seq)) AS lat, arg_min(lon, (timestamp, seq)) AS lon
 FROM r_ WHERE stop_time > 0 GROUP BY user_id, traj_id, run HAVING sum(stop_time) >= 120"""
 
+# Places are found by following touching cells from every cell as far as they lead.
+PLACE_TRANSITIONS = f"""WITH RECURSIVE stops_ AS (
+  SELECT *, CAST(floor(lat * 1000) AS BIGINT) AS y, CAST(floor(lon * 1000) AS BIGINT) AS x
+  FROM ({STOP_EPISODES.replace("FROM track_lines", "FROM day_track_lines")})),
+cells_ AS (SELECT DISTINCT y, x FROM stops_),
+reach_ AS (
+  SELECT y, x, y AS to_y, x AS to_x FROM cells_
+  UNION SELECT r.y, r.x, c.y, c.x FROM reach_ r JOIN cells_ c ON abs(c.y - r.to_y) <= 1 AND abs(c.x - r.to_x) <= 1),
+place_of_ AS (SELECT y, x, min((to_y, to_x)) AS place FROM reach_ GROUP BY y, x),
+at_ AS (SELECT s.*, place FROM stops_ s JOIN place_of_ p ON s.y = p.y AND s.x = p.x),
+places_ AS (
+  SELECT place, avg(lat) AS place_lat, avg(lon) AS place_lon FROM at_ GROUP BY place
+  HAVING count(DISTINCT CAST(timezone('UTC', start_time) AS DATE)) > 1),
+next_ AS (
+  SELECT user_id, place AS a, end_time, lead(place) OVER w AS b, lead(start_time) OVER w AS next_start
+  FROM at_ JOIN places_ USING (place) WINDOW w AS (PARTITION BY user_id, traj_id ORDER BY start_time))
+SELECT a[1] AS from_y, a[2] AS from_x, b[1] AS to_y, b[2] AS to_x, count(*) AS n_transitions,
+       count(DISTINCT user_id) AS n_users, median({_esec('next_start')} - {_esec('end_time')}) AS median_travel_seconds,
+       any_value(p.place_lat) AS from_lat, any_value(p.place_lon) AS from_lon,
+       any_value(q.place_lat) AS to_lat, any_value(q.place_lon) AS to_lon
+FROM next_ JOIN places_ p ON a = p.place JOIN places_ q ON b = q.place WHERE a <> b GROUP BY a, b"""
+
 SIGNAL_GAPS = f"""WITH {STEPS_CTE}
 SELECT user_id, traj_id, seq, prev_timestamp AS gap_start, timestamp AS gap_end, dt AS gap_seconds,
        distance AS gap_distance_m FROM steps WHERE dt >= 600"""
@@ -378,6 +401,25 @@ MODE_FEATURE_MEANS = f"""WITH {CLEAN_CTE}
 SELECT mode, count(*) AS n, {", ".join(f"avg({f}) AS mean_{f}" for f in _F9)}
 FROM clean GROUP BY mode"""
 
+_VALUES = " UNION ALL ".join(
+    f"SELECT mode, '{f}' AS feature, CAST({f} AS DOUBLE) AS v, fresh FROM sides_" for f in _F9)
+
+FEATURE_DRIFT = f"""WITH {ATTACHED_CTE}, {CLEAN_CTE},
+new_ AS ({_measures("(SELECT * FROM attached WHERE mode IS NOT NULL)", "user_id, traj_id, mode")}),
+{CLEAN_CTE.replace("clean AS", "clean_new_ AS").replace("trip_segments", "new_")},
+sides_ AS (SELECT mode, {", ".join(_F9)}, 0 AS fresh FROM clean UNION ALL SELECT mode, {", ".join(_F9)}, 1 FROM clean_new_),
+values_ AS ({_VALUES}),
+shares_ AS (
+  SELECT mode, feature, count(*) FILTER (WHERE fresh = 0) OVER g AS n0, count(*) FILTER (WHERE fresh = 1) OVER g AS n1,
+         count(*) FILTER (WHERE fresh = 0) OVER b AS b0, count(*) FILTER (WHERE fresh = 1) OVER b AS b1
+  FROM values_ WINDOW g AS (PARTITION BY mode, feature),
+                      b AS (PARTITION BY mode, feature ORDER BY v RANGE UNBOUNDED PRECEDING))
+SELECT m.mode, f.feature, coalesce(max(n0), 0) AS n_stored, coalesce(max(n1), 0) AS n_fresh,
+       max(abs(b0 / NULLIF(n0, 0) - b1 / NULLIF(n1, 0))) AS drift
+FROM (SELECT unnest(['walk', 'bus', 'bike', 'car', 'subway', 'train']) AS mode) m
+CROSS JOIN (SELECT unnest({_F9}) AS feature) f LEFT JOIN shares_ s ON s.mode = m.mode AND s.feature = f.feature
+GROUP BY m.mode, f.feature"""
+
 DUPLICATE_SEGMENT_ROWS = """
 SELECT user_id, traj_id, mode, count(*) AS copies, count(DISTINCT t) = 1 AS identical
 FROM (SELECT user_id, traj_id, mode, trip_segments AS t FROM trip_segments)
@@ -414,6 +456,7 @@ ORACLE = {
     "step_kinematics": STEP_KINEMATICS,
     "trajectory_summary": TRAJECTORY_SUMMARY,
     "stop_episodes": STOP_EPISODES,
+    "place_transitions": PLACE_TRANSITIONS,
     "signal_gaps": SIGNAL_GAPS,
     "speed_outliers": SPEED_OUTLIERS,
     "repeated_timestamp_points": REPEATED_TIMESTAMP_POINTS,
@@ -440,6 +483,7 @@ ORACLE = {
     "split_counts": SPLIT_COUNTS,
     "prepare_examples": PREPARE_EXAMPLES,
     "mode_feature_means": MODE_FEATURE_MEANS,
+    "feature_drift": FEATURE_DRIFT,
     "duplicate_segment_rows": DUPLICATE_SEGMENT_ROWS,
     "segments_preview": SEGMENTS_PREVIEW,
     "segment_invariant_violations": SEGMENT_INVARIANT_VIOLATIONS,

@@ -1,4 +1,4 @@
-"""Load the three input tables from a folder of Parquet files."""
+"""Load the input tables from a folder of Parquet files."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def track_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "track_lines", schemas.TRACK_LINES)
 
 
+def day_track_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of whole-day track files, in the form of :func:`track_lines`."""
+    return _read(spark, folder, "day_track_lines", schemas.TRACK_LINES)
+
+
 def label_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per data row of a label file: file_path, start/end text, mode."""
     return _read(spark, folder, "label_rows", schemas.LABEL_ROWS)

@@ -11,11 +11,12 @@ is then computed in full.
 Within a bucket documents are compared with a few leaders, not all with all,
 and linked to those they are like. The first leader is the document that
 meets most others over all bands, as an original does among its edited copies.
-What is left unlinked gets new leaders for as long as these link anything in
-the bucket. This joins most families at little cost, but misses documents that
+What is left unlinked gets new leaders for as long as these link anything. This joins most families at little cost, but misses documents that
 are alike and yet unlike every leader. All documents of buckets that still hold
 several components therefore go through an exact similarity join on their
-rarest shingles, which finds every pair of them that is alike.
+rarest shingles, which finds every pair of them that is alike. Each document
+brings an outline of its shingles there, so that pairs which are close but not
+close enough are told apart before any text moves.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.words import mix, shingles, slices, word_hashes
@@ -41,6 +42,8 @@ COMMON = 0.01
 PART_ROWS = 5000
 #: Most document ids (about 25 MB) sent to every task to pick out texts; beyond it the texts are shuffled.
 SENT_IDS = 1_000_000
+#: 64-bit words in the outline of a document.
+OUTLINE = 16
 #: Bits of a shingle's hash that tell the shingles of one text apart.
 KEY_BITS = 44
 
@@ -214,6 +217,31 @@ def _shingle_step(rarity):
     return weigh
 
 
+def _outline_step(rarity):
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 1 << 20):
+                shingle, _, bounds = weighted_sets(part.column("text"))
+                marks = np.zeros((part.num_rows, OUTLINE * 64), bool)
+                marks[np.repeat(np.arange(part.num_rows), np.diff(bounds)), shingle % np.uint64(OUTLINE * 64)] = True
+                words = np.packbits(marks, axis=1).view(np.int64)
+                # Every text here shares a bucket with another, so none is without shingles.
+                lightest = np.minimum.reduceat(rarity.value(shingle), bounds[:-1])
+                yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(list(words)), pa.array(marks.sum(1)), pa.array(lightest)],
+                                                 ["node", "outline", "marks", "lightest"])
+    return outline
+
+
+def _fitting_outlines(needed: Column) -> Column:
+    """Whether the outlines of ``a`` and ``b`` let both texts have the weight ``needed`` in common.
+
+    A bit set in one outline only stands for a shingle that the other text lacks.
+    """
+    common = [F.bit_count(F.col("a.outline")[k].bitwiseAND(F.col("b.outline")[k])) for k in range(OUTLINE)]
+    least = [F.col(f"{side}.marks") - (F.col(f"{side}.whole") + 1e-6 - needed) / F.col(f"{side}.lightest") for side in "ab"]
+    return sum(common[1:], common[0]) >= F.greatest(*least)
+
+
 def possible_pairs(texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """Pairs (node, leader) of different components that hold every pair of at least ``similarity``.
 
@@ -222,7 +250,8 @@ def possible_pairs(texts: DataFrame, rarity, similarity: float) -> DataFrame:
     all texts, rarest first, a pair has at most the weight in common that is
     left in either text from their first common shingle on. To be alike, both
     need a share of t / (1 + t) of their joint weight left there, so one of
-    the two has at least 2t / (1 + t) of its own weight left.
+    the two has at least 2t / (1 + t) of its own weight left. The outlines of
+    both texts bound what they have in common a second time.
     """
     held = stored(texts.mapInArrow(_shingle_step(rarity),
                                    "node long, component long, shingle long, weight double, whole double"), "shingles")
@@ -234,9 +263,12 @@ def possible_pairs(texts: DataFrame, rarity, similarity: float) -> DataFrame:
     # The sums of a text's weights may differ in their last digits.
     ranked = (held.join(shared, "shingle").withColumn("left", F.sum("weight").over(onward) + 1e-6)
               .where(F.col("left") >= similarity * F.col("whole")).select("node", "component", "shingle", "left", "whole"))
-    ranked = stored(ranked, "rare-shingles")
+    outlines = stored(texts.select("node", "text").mapInArrow(
+        _outline_step(rarity), "node long, outline array<long>, marks long, lightest double"), "outlines")
+    ranked = stored(ranked, "rare-shingles").join(outlines, "node")
     a, b = ranked.where(F.col("left") >= 2 * similarity / (1 + similarity) * F.col("whole")).alias("a"), ranked.alias("b")
-    enough = F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.whole") + F.col("b.whole"))
+    needed = similarity / (1 + similarity) * (F.col("a.whole") + F.col("b.whole"))
+    enough = (F.least("a.left", "b.left") >= needed) & _fitting_outlines(needed)
     return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & enough)
             .select(F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("leader")).distinct())
 
@@ -252,7 +284,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, rarity, similarity: float) -> Dat
 
 def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """Return (node, component) of all nodes that are like another in one of their buckets."""
-    links, labels = _led_links(members, texts, rarity, similarity)
+    labels = _led_components(members, texts, rarity, similarity)
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("bucket"))
@@ -260,23 +292,25 @@ def linked_texts(members: DataFrame, texts: DataFrame, rarity, similarity: float
     if open_nodes.isEmpty():
         return labels
     pairs = possible_pairs(texts.join(open_nodes, "node").select("node", "component", "text"), rarity, similarity)
-    return connected_components(links.unionByName(_alike(pairs, texts, rarity, similarity)), "node", "component")
+    return connected_components(labels.unionByName(_alike(pairs, texts, rarity, similarity)), "node", "component")
 
 
-def _led_links(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links between documents and the leaders of their buckets, and the components that these make."""
+def _led_components(members: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """Components (node, component) made by the links between documents and the leaders of their buckets."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     meets = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("meets"))
     rest = stored(members.join(meets, "node").withColumn("component", F.col("node")), "rest")
-    links = labels = members.sparkSession.createDataFrame([], "node long, component long")
+    labels = members.sparkSession.createDataFrame([], "node long, component long")
     while True:
         leaders = stored(_leaders(rest), "leaders")
         if leaders.isEmpty():
-            return links, labels
+            return labels
         pairs = rest.join(leaders, "bucket").where("component <> led_from").select(
             F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("leader")).distinct()
-        links = stored(links.unionByName(_alike(pairs, texts, rarity, similarity)), "alike")
-        labels = stored(connected_components(links, "node", "component"), "components")
+        links = stored(_alike(pairs, texts, rarity, similarity), "alike")
+        if links.isEmpty():
+            return labels
+        labels = stored(connected_components(labels.unionByName(links), "node", "component"), "components")
         rest = stored(rest.drop("component").join(labels, "node", "left")
                       .withColumn("component", F.coalesce("component", "node")), "rest")
         led = leaders.select("bucket", F.col("leader").alias("node")).join(rest, ["bucket", "node"])

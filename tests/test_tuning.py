@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from wayfare.learning import features, scoring, tuning
+from wayfare.learning import features, models, scoring, tuning
 from wayfare.sources import tables
 
 
@@ -29,3 +29,17 @@ def test_every_example_is_predicted_once_and_the_best_model_loads(spark, tmp_pat
 def test_no_examples(spark, tmp_path):
     none = tables.trip_segments(spark, data_dir("sf0.001")).limit(0)
     assert tuning.tune_forest(spark, none, str(tmp_path)).count() == 0
+
+
+def test_no_forest_is_kept_after_its_predictions(spark):
+    prepared, prep = features.prepare_examples(tables.trip_segments(spark, data_dir("sf0.001")))
+    examples = models.assemble(prepared.withColumn("fold", features.split_bucket() % 2))
+    predicted = tuning.cross_validated(examples, prep, settings=[(3, 2)], folds=2)
+    assert "UDF" not in predicted._jdf.queryExecution().optimizedPlan().toString()
+    assert predicted.count() == examples.count()
+
+
+def test_large_forests_are_trained_one_after_another():
+    assert models.forests_at_once(150, most=5) == 5
+    assert models.forests_at_once(150_000, most=5) == 1
+    assert models.forests_at_once(150_000, trees=100, depth=8) == 4

@@ -40,15 +40,19 @@ def _positive_seconds(later, earlier):
 
 def step_kinematics(points: DataFrame, radius_m: float = EARTH_RADIUS_M,
                     stop_below_mps: float = STOP_BELOW_MPS,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS, n_rows: int = 0) -> DataFrame:
     """Steps: the points with dt, distance, speed, accel and stop_time.
 
+    ``n_rows``, about how many points there are, keeps each task small however
+    many there are; without it Spark chooses the number of tasks.
+
     Besides :data:`STEP_COLUMNS` the result keeps ``altitude_ft``,
     ``prev_timestamp``, ``prev_speed`` (the previous point's speed) and the
     time-chunk column for downstream operators; select what you need.
     """
     x = with_predecessors(points, TRAJECTORY_KEYS, POINT_ORDER, ["lat", "lon", "timestamp"],
-                          shard_key="user_id", time_col="timestamp", chunk_seconds=chunk_seconds)
+                          shard_key="user_id", time_col="timestamp", chunk_seconds=chunk_seconds,
+                          n_rows=n_rows)
     dt = _positive_seconds(F.col("timestamp"), F.col("p1_timestamp"))
     dist = haversine_m(F.col("p1_lat"), F.col("p1_lon"), F.col("lat"), F.col("lon"), radius_m)
     prev_dt = _positive_seconds(F.col("p1_timestamp"), F.col("p2_timestamp"))

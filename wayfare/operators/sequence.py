@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 CHUNK_COL = "time_chunk"
 DEFAULT_CHUNK_SECONDS = 3600
+#: Rows a task sorts at once where their number is known; several sorts follow each other in one task.
+ROWS_PER_TASK = 200_000
+#: Up to so many rows Spark chooses the number of tasks.
+FEW_ROWS = 1_000_000
 
 
 def time_chunk(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
@@ -27,17 +31,23 @@ def time_chunk(ts: Column, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column
 
 
 def chunk_rows(df: DataFrame, shard_key: str, time_col: str,
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS, n_rows: int = 0) -> DataFrame:
     """Add the chunk column and hash-partition rows by (shard key, chunk).
 
+    ``n_rows``, about how many rows there are, sets the number of tasks, so
+    that the memory of one task does not grow with the table. There are never
+    fewer than ``spark.sql.shuffle.partitions``, else joins would deal the rows anew.
+
     Rows without a shard key or time belong to no sequence and are left out.
     Stating this before the exchange also keeps later joins from inferring it
     for one consumer only, which would stop Spark from sharing the exchange
     between the window and the chunk summary.
     """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = [max(least, -(-n_rows // ROWS_PER_TASK))] if n_rows > FEW_ROWS else []
     return (df.withColumn(CHUNK_COL, time_chunk(F.col(time_col), chunk_seconds))
             .where(F.col(shard_key).isNotNull() & F.col(CHUNK_COL).isNotNull())
-            .repartition(shard_key, CHUNK_COL))
+            .repartition(*tasks, shard_key, CHUNK_COL))
 
 
 def _boundary_map(summary: DataFrame, shard_key: str, seq_keys: Sequence[str], info: Column) -> DataFrame:
@@ -62,16 +72,16 @@ def _lookup(shard_key: str, seq_keys: Sequence[str]) -> Column:
 
 def with_predecessors(df: DataFrame, seq_keys: Sequence[str], order: Sequence[str],
                       cols: Sequence[str], shard_key: str, time_col: str,
-                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS, prechunked: bool = False) -> DataFrame:
+                      chunk_seconds: int = DEFAULT_CHUNK_SECONDS, prechunked: bool = False, n_rows: int = 0) -> DataFrame:
     """Add ``p1_<c>`` and ``p2_<c>``: values of the first and second preceding row.
 
     Rows are ordered by ``order`` within ``seq_keys`` (which must start with
     ``time_col`` so chunks follow the order). The result keeps the chunk
     column and stays hash-partitioned by (shard key, chunk). With
     ``prechunked`` the rows already carry the chunk column and partitioning,
-    and are not moved again.
+    and are not moved again. For ``n_rows`` see :func:`chunk_rows`.
     """
-    x = df if prechunked else chunk_rows(df, shard_key, time_col, chunk_seconds)
+    x = df if prechunked else chunk_rows(df, shard_key, time_col, chunk_seconds, n_rows)
     w = Window.partitionBy(*seq_keys, CHUNK_COL).orderBy(*order)
     x = x.select(
         "*",

@@ -89,7 +89,7 @@ def run(spark: SparkSession, lines: DataFrame, label_rows: DataFrame, out_dir: s
         .write.mode("overwrite").parquet(o.label_rejects)
     intervals = spark.read.parquet(intervals_path)
 
-    attached = iv.attach_modes(step_kinematics(points), intervals)
+    attached = iv.attach_modes(step_kinematics(points, n_rows=points.count()), intervals)
     both = seg.segment_table(attached).withColumn(
         "labelled", F.when(F.col("mode").isNotNull(), F.lit("yes")).otherwise(F.lit("no")))
     staging = f"{out_dir}/_staging/segments"

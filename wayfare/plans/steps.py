@@ -14,7 +14,8 @@ def points(lines: DataFrame) -> DataFrame:
 
 
 def steps(lines: DataFrame) -> DataFrame:
-    return step_kinematics(points(lines))
+    """Steps of all points; the lines are counted first, which stored tables answer without reading them."""
+    return step_kinematics(points(lines), n_rows=lines.count())
 
 
 def attached(lines: DataFrame, label_rows: DataFrame) -> DataFrame:

@@ -34,6 +34,19 @@ def test_scan_tree(spark, tmp_path):
     assert [(r["user_id"], r["mode"]) for r in iv] == [("007", "car")]
 
 
+def test_lines_of_a_long_file_are_split_once(spark, tmp_path):
+    texts = {"a.plt": "", "b.plt": "\n", "c.plt": "x\n\n", "d.plt": "x\n\ny", "e.plt": "z"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    lines = files.scan_track_lines(spark, str(tmp_path))
+    found = sorted((os.path.basename(r["file_path"]), r["line_no"], r["value"]) for r in lines.collect())
+    assert found == [("b.plt", 1, ""), ("c.plt", 1, "x"), ("c.plt", 2, ""), ("d.plt", 1, "x"), ("d.plt", 2, ""),
+                     ("d.plt", 3, "y"), ("e.plt", 1, "z")]
+    # Above the explode, which gives a row for every line, nothing may split the whole text again.
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and "split(" not in plan.split("Generate")[0]
+
+
 def test_command_line_over_raw_files(spark, tmp_path, capsys):
     user = tmp_path / "gps + logs" / "Data" / "007"
     (user / "Trajectory").mkdir(parents=True)

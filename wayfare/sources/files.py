@@ -36,11 +36,10 @@ def scan_track_lines(spark: SparkSession, root: str, pattern: str = "*.plt") ->
                    F.col("_metadata.file_modification_time").alias("file_modified"),
                    F.col("value")))
     raw = raw.withColumn("path", F.regexp_replace("path", "^file:(//)?", ""))
-    parts = F.split("value", "\n", -1)
-    lines = raw.select("path", "file_modified", F.size(parts).alias("_n"),
-                       F.posexplode(parts).alias("pos", "value"))
-    keep = ~((F.col("pos") == F.col("_n") - 1) & (F.col("value") == ""))
-    return lines.where(keep).select(
+    # All that looks at the whole text comes before the explode, which would repeat it for every line.
+    text = F.when(F.endswith("value", F.lit("\n")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    lines = raw.where(F.col("value") != "").select("path", "file_modified", F.posexplode(F.split(text, "\n", -1)).alias("pos", "value"))
+    return lines.select(
         F.col("path").alias("file_path"), (F.col("pos") + 1).cast("int").alias("line_no"),
         "value", "file_modified")
 

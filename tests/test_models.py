@@ -89,3 +89,11 @@ def test_unlabelled_scoring(spark, segments):
 
 def test_models_module_names():
     assert models.MODEL_NAMES == ["logistic_regression", "random_forest", "boosted_ovr"]
+
+
+def test_few_tasks_read_the_model_to_predict(segments):
+    examples, prep = features.prepare_examples(segments)
+    examples = examples.repartition(50).cache()
+    _, predicted = models.fit_and_predict("logistic_regression", examples, prep.index)
+    assert predicted.rdd.getNumPartitions() == 1
+    assert predicted.count() == examples.where(F.col("split") == "test").count()

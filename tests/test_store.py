@@ -10,7 +10,7 @@ from wayfare.operators import intervals as iv
 from wayfare.operators import segments as seg
 from wayfare.operators.kinematics import step_kinematics
 from wayfare.sources import labels, tables, tracks
-from wayfare.streaming.store import SegmentStore, apply_batch, rebuild_segments, refresh, stage_lines
+from wayfare.streaming.store import FILES, SegmentStore, apply_batch, rebuild_segments, refresh, stage_lines
 
 
 def _full(lines, label_rows):
@@ -67,3 +67,15 @@ def test_a_file_that_lands_again_replaces_its_points(spark, tmp_path):
     assert one_trajectory.count() == 1
     rest = lines.where(F.col("file_path") != path).unionByName(again)
     assert _same(_rounded(store.segments(spark)), _rounded(_full(rest, label_rows)))
+
+
+def test_a_run_reads_only_the_attempts_it_needs(spark, tmp_path):
+    d = data_dir("sf0.001")
+    lines = tables.track_lines(spark, d)
+    store = SegmentStore(str(tmp_path / "store"))
+    paths = [r[0] for r in lines.select("file_path").distinct().orderBy("file_path").limit(2).collect()]
+    for attempt, path in zip(("a1", "a2"), paths):
+        stage_lines(store, lines.where(F.col("file_path") == path), attempt)
+    files = store.table(spark, "files", FILES).where(F.col("attempt") == "a2")
+    points, n = store.points_of_few(spark, files)
+    assert points.count() == n == tracks.parse_track_points(lines.where(F.col("file_path") == paths[1])).count()

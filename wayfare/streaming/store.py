@@ -90,6 +90,16 @@ class SegmentStore(TableStore):
         lines = self.table(spark, "lines", LINES).where(F.col("kind") == kind)
         return lines.join(files.select(*VERSION), VERSION, "left_semi")
 
+    def points_of_few(self, spark: SparkSession, files: DataFrame) -> tuple[DataFrame, int]:
+        """Points of ``files`` that few attempts wrote, and about how many there are.
+
+        Only the folders of these attempts are read, so a run does not read
+        the points of all runs before it again.
+        """
+        attempts = [r["attempt"] for r in files.select("attempt").distinct().collect()]
+        lines = self.table(spark, "lines", LINES).where((F.col("kind") == "point") & F.col("attempt").isin(attempts))
+        return lines.join(files.select(*VERSION), VERSION, "left_semi").select(*tracks.POINT_COLUMNS), lines.count()
+
     def points(self, spark: SparkSession, files: DataFrame | None = None) -> DataFrame:
         """Points of ``files``, by default of all committed ones."""
         files = self.current_files(spark, self.runs(spark)) if files is None else files
@@ -133,8 +143,8 @@ def rebuild_segments(spark: SparkSession, store: SegmentStore, label_rows: DataF
     changed = (store.table(spark, "files", FILES).where(F.col("attempt") == attempt)
                .select("user_id", "traj_id").distinct())
     files = store.current_files(spark, store.runs(spark).select("attempt").unionByName(this))
-    points = store.points(spark, files.join(changed, ["user_id", "traj_id"], "left_semi"))
-    attached = iv.attach_modes(step_kinematics(points), labels.parse_label_intervals(label_rows))
+    points, n_rows = store.points_of_few(spark, files.join(changed, ["user_id", "traj_id"], "left_semi"))
+    attached = iv.attach_modes(step_kinematics(points, n_rows=n_rows), labels.parse_label_intervals(label_rows))
     seg.segment_table(attached).write.parquet(store.path(f"segments/attempt={attempt}"))
 
 

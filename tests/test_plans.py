@@ -1,11 +1,13 @@
 """Plan shapes: no Python evaluation anywhere, filters reach the scans, and
 the points cross the network once on their way to segment statistics."""
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from wayfare.operators import segments as seg
 from wayfare.plans import queries as q
 from wayfare.plans import steps
-from wayfare.sources import tables
+from wayfare.sources import tables, tracks
 
 
 def _plan(df):
@@ -32,6 +34,13 @@ def test_one_grouping_gives_both_segment_tables(spark):
     assert sketches(seg.segment_table(attached)) == sketches(seg.labelled_segments(attached)) > 0
 
 
+def test_each_track_line_is_matched_once(spark):
+    lines = tables.track_lines(spark, data_dir("sf0.001"))
+    kept = tracks.classify_track_lines(lines).where(F.col("kind").isin("point", "reject"))
+    for df in (kept, tracks.parse_track_points(lines)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(_text") == 1
+
+
 def test_cleaning_filters_are_pushed_to_the_scan(spark):
     plan = _plan(q.clean_segments(spark, data_dir("sf0.001")))
     assert "PushedFilters: [" in plan and "In(mode" in plan

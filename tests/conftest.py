@@ -28,3 +28,10 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def no_cached_tables_left(spark):
+    """Tables that one module caches must not enter the plans of the next."""
+    yield
+    spark.catalog.clearCache()
